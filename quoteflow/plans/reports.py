@@ -197,6 +197,6 @@ def report_backfill(spark: SparkSession, data_dir: str,
         drafts = report.generate(report.build_prompts(chosen), make_generator, model,
                                  temperature, max_tokens)
         sinks.write_documents(report.report_document(drafts), out_dir)
-    if not sinks.path_exists(spark, out_dir):
+    if documents_done(spark, out_dir) is None:
         return spark.createDataFrame([], "report_date date, document string")
     return sinks.read_documents(spark, out_dir)

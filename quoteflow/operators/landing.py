@@ -48,8 +48,17 @@ def kept_flag(runs: DataFrame, keys: Sequence[str]) -> Column:
 
 def landed(df: DataFrame, keys: Sequence[str] = QUOTE_KEYS) -> DataFrame:
     """Rows of the kept run of every landing key, repeated rows kept."""
+    return landed_with_runs(df, keys)[0]
+
+
+def landed_with_runs(df: DataFrame, keys: Sequence[str] = QUOTE_KEYS) -> tuple[DataFrame, DataFrame]:
+    """``(rows, kept runs)``: the landed rows and the materialised per-key winners.
+
+    The winners table lists every landed key once, so callers that need the
+    landed dates take them from it instead of aggregating the large table again.
+    """
     winners = broadcast_if_small(first_runs(df, keys))
-    return df.join(winners, [*keys, "run_id"], "left_semi")
+    return df.join(winners, [*keys, "run_id"], "left_semi"), winners
 
 
 def latest_landing(df: DataFrame, keys: Sequence[str] = QUOTE_KEYS, as_of=None,

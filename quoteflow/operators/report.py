@@ -170,7 +170,7 @@ def report_document(drafts: DataFrame) -> DataFrame:
 
 def usable(narrative: str = "narrative") -> Column:
     """True when the narrative holds at least one character that is not white space."""
-    return F.coalesce(F.col(narrative).rlike(r"\S"), F.lit(False))
+    return F.coalesce(F.col(narrative).rlike(r"(?U)\S"), F.lit(False))
 
 
 def newest_usable_drafts(drafts: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from quoteflow.operators import clean, landing, metrics, rankings, report
 from quoteflow.operators.joins import asof_dates, broadcast_if_small, materialize_counted
-from quoteflow.plans.quotes import daily_clean_quotes, latest_quotes
-from quoteflow.plans.valuation import landed_valuation
+from quoteflow.plans.quotes import latest_quotes
+from quoteflow.plans.valuation import landed_valuation_with_dates
 from quoteflow.schemas import DEFAULT_INDEX, DEFAULT_MARKET
 from quoteflow.session import shared_work_dir
 from quoteflow.sources import sinks
@@ -39,17 +39,21 @@ def valuation_figures(valuation: DataFrame, market: str = DEFAULT_MARKET) -> Dat
 
 
 def report_metrics(report_dates: DataFrame, quotes: DataFrame, valuation: DataFrame,
+                   valuation_dates: DataFrame | None = None,
                    market: str = DEFAULT_MARKET) -> DataFrame:
     """Headline figures per report date.
 
     ``report_dates`` lists the dates (``report_date``); ``quotes`` are cleaned
     quotes with a change figure; ``valuation`` is landed valuation with
-    ``year``.  Each date takes the newest valuation landing on or before it.
-    All inputs to the joins are per-date tables.
+    ``year``; ``valuation_dates`` lists its landed dates (derived from
+    ``valuation`` when not given).  Each date takes the newest valuation
+    landing on or before it.  All inputs to the joins are per-date tables.
     """
+    if valuation_dates is None:
+        valuation_dates = valuation.select("snapshot_date")
     summary = metrics.market_summary(quotes, ["snapshot_date"]).withColumnRenamed(
         "snapshot_date", "report_date")
-    pairs = asof_dates(report_dates, "report_date", valuation.select("snapshot_date"),
+    pairs = asof_dates(report_dates, "report_date", valuation_dates,
                        "snapshot_date", "valuation_date")
     figures = valuation_figures(valuation, market)
     joined = (pairs.join(summary, "report_date", "left")
@@ -62,16 +66,19 @@ def report_metrics(report_dates: DataFrame, quotes: DataFrame, valuation: DataFr
     )
 
 
-def _quote_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.first_runs(read_quotes(spark, data_dir)).select(
-        F.col("snapshot_date").alias("report_date"))
+def _daily_inputs(spark: SparkSession, data_dir: str):
+    """Usable quotes of every landed date, the report dates, landed valuation and its dates."""
+    rows, runs = landing.landed_with_runs(read_quotes(spark, data_dir), landing.QUOTE_KEYS)
+    quotes = clean.with_change(clean.clean_quotes(rows))
+    dates = runs.select(F.col("snapshot_date").alias("report_date"))
+    valuation, valuation_dates = landed_valuation_with_dates(spark, data_dir)
+    return quotes, dates, valuation, valuation_dates
 
 
 def report_metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every headline figure of the report for each landed quote date."""
-    quotes = clean.with_change(daily_clean_quotes(spark, data_dir))
-    return report_metrics(_quote_dates(spark, data_dir), quotes,
-                          landed_valuation(spark, data_dir)).select(*METRIC_COLUMNS)
+    quotes, dates, valuation, valuation_dates = _daily_inputs(spark, data_dir)
+    return report_metrics(dates, quotes, valuation, valuation_dates).select(*METRIC_COLUMNS)
 
 
 def render_leaderboards(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -81,8 +88,8 @@ def render_leaderboards(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 
 def _digests(report_dates: DataFrame, quotes: DataFrame, valuation: DataFrame,
-             k: int) -> DataFrame:
-    figures = report_metrics(report_dates, quotes, valuation)
+             k: int, valuation_dates: DataFrame | None = None) -> DataFrame:
+    figures = report_metrics(report_dates, quotes, valuation, valuation_dates)
     boards = rankings.report_boards(quotes, k, ["snapshot_date"]).withColumnRenamed(
         "snapshot_date", "report_date")
     texts = report.board_texts(boards, report_dates, ["report_date"])
@@ -95,13 +102,14 @@ def stats_digest(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     quotes = clean.with_change(clean.clean_quotes(latest))
     dates = landing.first_runs(read_quotes(spark, data_dir)).agg(
         F.max("snapshot_date").alias("report_date")).where(F.col("report_date").isNotNull())
-    return _digests(dates, quotes, landed_valuation(spark, data_dir), k)
+    valuation, valuation_dates = landed_valuation_with_dates(spark, data_dir)
+    return _digests(dates, quotes, valuation, k, valuation_dates)
 
 
 def stats_digest_daily(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The report digest of every landed quote date, the input of a backfill."""
-    quotes = clean.with_change(daily_clean_quotes(spark, data_dir))
-    return _digests(_quote_dates(spark, data_dir), quotes, landed_valuation(spark, data_dir), k)
+    quotes, dates, valuation, valuation_dates = _daily_inputs(spark, data_dir)
+    return _digests(dates, quotes, valuation, k, valuation_dates)
 
 
 def build_report_prompts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -18,8 +18,13 @@ def latest_valuation(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
 
 def landed_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valuation rows of the kept run of every date, with ``year``."""
-    pe = landing.landed(read_valuation(spark, data_dir), landing.VALUATION_KEYS)
-    return clean.valuation_year(typed_valuation(pe))
+    return landed_valuation_with_dates(spark, data_dir)[0]
+
+
+def landed_valuation_with_dates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Landed valuation rows with ``year``, and the landed dates (``snapshot_date``)."""
+    pe, runs = landing.landed_with_runs(read_valuation(spark, data_dir), landing.VALUATION_KEYS)
+    return clean.valuation_year(typed_valuation(pe)), runs.select("snapshot_date")
 
 
 def _market(df: DataFrame, market: str) -> DataFrame:

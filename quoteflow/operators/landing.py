@@ -65,20 +65,26 @@ def latest_landing(df: DataFrame, keys: Sequence[str] = QUOTE_KEYS, as_of=None,
                    where: Column | None = None) -> DataFrame:
     """Rows of the kept run of the greatest landed date (not after ``as_of``).
 
-    The winning (date, run) pair is found on the small run summary and used
-    as a scalar subquery filter: Spark computes it once, before the main
-    scan, and hands it to the Parquet reader as a runtime filter, so the scan
-    of the large table skips row groups (or partitions) of other landings.  ``where`` restricts the rows first (e.g. one symbol).
-    Keys other than ``snapshot_date`` must be fixed by ``where``.
+    Every date present has a kept run, so the newest landed date is simply
+    the greatest ``snapshot_date``; the kept run is then chosen among that
+    date's runs only.  Both choices are scalar subqueries that Spark runs
+    once before the main scan and hands to the reader as runtime filters:
+    on a table partitioned by ``snapshot_date`` only the newest partition is
+    read (for the run choice and for the rows), and on a plain Parquet table
+    row groups of other dates are skipped by their statistics.
+    ``where`` restricts the rows first (e.g. one symbol); keys other than
+    ``snapshot_date`` must be fixed by it.
     """
     base = df if where is None else df.where(where)
-    winners = first_runs(base, keys)
+    dates = base.select("snapshot_date")
     if as_of is not None:
-        winners = winners.where(F.col("snapshot_date") <= F.lit(as_of).cast("date"))
-    best = winners.agg(F.max(F.struct("snapshot_date", "run_id")).alias("_w"))
-    date = best.select("_w.snapshot_date").scalar()
-    run = best.select("_w.run_id").scalar()
-    return base.where((F.col("snapshot_date") == date) & (F.col("run_id") == run))
+        dates = dates.where(F.col("snapshot_date") <= F.lit(as_of).cast("date"))
+    newest = dates.agg(F.max("snapshot_date")).scalar()
+    day = base.where(F.col("snapshot_date") == newest)
+    runs = day.groupBy("run_id").agg(F.min("landed_at").alias("first_landed_at"))
+    run = runs.agg(F.min(F.struct("first_landed_at", "run_id")).alias("_w")).select(
+        "_w.run_id").scalar()
+    return day.where(F.col("run_id") == run)
 
 
 def latest_landing_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -116,3 +116,33 @@ def typed_valuation(pe: DataFrame) -> DataFrame:
         to_number("index_val").alias("index_val"),
         to_number("avg_pe").alias("avg_pe"),
     )
+
+
+def register_views(views: dict) -> None:
+    """Expose DataFrames to SQL under the given names (``spot``, ``hist``, ...).
+
+    Views are session-scoped and lazy: registering reads nothing.
+    """
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+
+
+def standard_views(spark: SparkSession, data_dir: str) -> dict:
+    """The raw and cleaned tables of a warehouse under their customary SQL names.
+
+    ``spot``, ``hist`` and ``pe`` are every landed row as read; ``spot_clean``,
+    ``hist_clean`` and ``pe_clean`` add the cleaning of the analysis jobs.
+    """
+    from quoteflow.operators import clean
+
+    spot = read_quotes(spark, data_dir)
+    hist = typed_bars(read_bars(spark, data_dir))
+    pe = typed_valuation(read_valuation(spark, data_dir))
+    return {
+        "spot": spot,
+        "hist": hist,
+        "pe": pe,
+        "spot_clean": clean.clean_quotes(spot),
+        "hist_clean": clean.bar_change_pct(hist),
+        "pe_clean": clean.valuation_year(pe),
+    }

@@ -79,3 +79,14 @@ def test_documents_replace_only_their_dates(spark, tmp_dir):
 def test_unknown_path_is_an_error(spark, tmp_dir):
     with pytest.raises(AnalysisException):
         spark.read.parquet(f"{tmp_dir}/none").collect()
+
+
+def test_views_answer_sql(spark, data_root):
+    from quoteflow.sources.tables import register_views, standard_views
+
+    register_views(standard_views(spark, f"{data_root}/sf0.001"))
+    n = spark.sql("SELECT count(*) FROM spot_clean").first()[0]
+    raw = spark.sql("SELECT count(*) FROM spot WHERE code IS NOT NULL AND price IS NOT NULL").first()[0]
+    assert n == raw > 0
+    years = spark.sql("SELECT year, count(*) FROM pe_clean GROUP BY year").count()
+    assert years > 0

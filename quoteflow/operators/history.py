@@ -103,3 +103,29 @@ def trailing_window(bars: DataFrame, as_of_col, days: int = 365) -> DataFrame:
     return bars.withColumn("_bar_date", d).where(
         F.col("_bar_date").between(F.date_sub(as_of_col, days), as_of_col)
     )
+
+
+def bar_revisions(rows: DataFrame) -> DataFrame:
+    """How each bar changed between the landings that carried it.
+
+    ``rows`` are the output of :func:`bar_history_rows`.  One row per
+    (symbol, bar_date): the number of landings holding it, and its volume
+    and amount in the first and in the newest landing, so provisional bars
+    (landed on their own day with partial volume) show how far they moved.
+    """
+    keys = ("symbol", "bar_date")
+    per_landing = rows.groupBy(*keys, "snapshot_date").agg(
+        F.max(F.struct("landed_at", "volume", "amount")).alias("_v"))
+    return per_landing.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_landings"),
+        F.min(F.struct("snapshot_date", "_v")).alias("_first"),
+        F.max(F.struct("snapshot_date", "_v")).alias("_last"),
+    ).select(
+        *keys, "n_landings",
+        F.col("_first.snapshot_date").alias("first_snapshot_date"),
+        F.col("_last.snapshot_date").alias("last_snapshot_date"),
+        F.col("_first._v.volume").alias("first_volume"),
+        F.col("_last._v.volume").alias("last_volume"),
+        F.col("_first._v.amount").alias("first_amount"),
+        F.col("_last._v.amount").alias("last_amount"),
+    )

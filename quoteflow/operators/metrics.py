@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.functions.numeric import exact_mean, exact_mean_rounded
+from quoteflow.operators.joins import broadcast_if_small
 
 # Second-level means (means of means) keep 14 fractional digits.
 MEAN_OF_MEANS_DECIMAL = "decimal(30,14)"
@@ -118,3 +119,54 @@ def approx_profile(quotes: DataFrame, by: Sequence[str] = ("snapshot_date",),
         F.count(F.when(F.col("code").isNull(), 1)).alias("n_null_code"),
         F.approx_count_distinct("code", rsd).cast("double").alias("distinct_codes_est"),
     )
+
+
+def turnover_concentration(quotes: DataFrame, k: int = 10,
+                           by: Sequence[str] = ("snapshot_date",)) -> DataFrame:
+    """Share of turnover taken by the ``k`` largest quotes of each group.
+
+    ``quotes`` are cleaned quotes; rows without a turnover figure are left
+    out.  Sums are exact decimals; the share is in percent, 2 places.  The k
+    largest come from a per-group limit applied before the shuffle, and the
+    totals from a partial aggregate, so no group is collected in one task.
+    """
+    from pyspark.sql import Window
+
+    with_amount = quotes.where(F.col("amount_num").isNotNull())
+    amount = F.col("amount_num").cast("decimal(30,4)")
+    totals = with_amount.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_quotes"), F.sum(amount).alias("_total"))
+    w = Window.partitionBy(*by).orderBy(F.col("amount_num").desc())
+    top = (with_amount.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+           .groupBy(*by).agg(F.sum(amount).alias("_top")))
+    return totals.join(top, list(by), "left").select(
+        *by,
+        "n_quotes",
+        F.col("_total").cast("double").alias("total_amount"),
+        F.col("_top").cast("double").alias("top_amount"),
+        F.round(F.try_divide(F.col("_top") * 100, F.col("_total")), 2).cast("double")
+        .alias("top_share_pct"),
+    )
+
+
+def pe_position(pe: DataFrame, by: Sequence[str] = ("market",)) -> DataFrame:
+    """Where each market's current P/E sits in its own history.
+
+    ``pe`` is typed valuation with a parsed ``obs_date``.  The current P/E is
+    the one of the newest observation that has a value; its percentile is
+    the share, in percent to 2 places, of observations with a value at or
+    below it.  Repeated rows count each time.
+    """
+    valued = pe.where(F.col("avg_pe").isNotNull() & F.col("obs_date").isNotNull())
+    current = valued.groupBy(*by).agg(F.max(F.struct("obs_date", "avg_pe")).alias("_c")).select(
+        *by, F.col("_c.obs_date").alias("obs_date"), F.col("_c.avg_pe").alias("current_pe"))
+    at_or_below = F.count(F.when(F.col("avg_pe") <= F.col("current_pe"), 1))
+    share = F.try_divide(at_or_below.cast("decimal(20,0)") * 100,
+                         F.count(F.lit(1)).cast("decimal(20,0)"))
+    return (
+        valued.select(*by, "avg_pe")
+        .join(broadcast_if_small(current), list(by))
+        .groupBy(*by, "obs_date", "current_pe")
+        .agg(F.count(F.lit(1)).alias("n_obs"), F.round(share, 2).cast("double").alias("pe_percentile"))
+        .select(*by, "obs_date", "current_pe", "pe_percentile", "n_obs")
+    )

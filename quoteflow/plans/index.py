@@ -81,3 +81,8 @@ def bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Same-day return of every bar of the merged history."""
     return history.daily_returns(bar_history(spark, data_dir))
+
+
+def index_bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bar, how many landings carried it and how its volume and amount moved."""
+    return history.bar_revisions(history.bar_history_rows(landed_bars(spark, data_dir)))

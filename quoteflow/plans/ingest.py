@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.operators import clean, history, landing, metrics
-from quoteflow.operators.joins import broadcast_if_small
 from quoteflow.plans.index import landed_bars
 from quoteflow.schemas import (
     BAR_COLUMNS,
@@ -61,7 +60,7 @@ def land(incoming: DataFrame, landed_dir: str, keys: Sequence[str],
     new = landing.landed(incoming, keys)
     stored = sinks.stored_keys(spark, landed_dir, keys)
     if stored is not None:
-        new = new.join(broadcast_if_small(stored), list(keys), "left_anti")
+        new = landing.skip_landed(new, stored, keys)
     sinks.append_partitioned(new, landed_dir, partition_by)
 
 

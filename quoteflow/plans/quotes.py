@@ -127,3 +127,8 @@ def quarantine_bad_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed date: exact row and NULL-code counts, estimated distinct codes."""
     return metrics.approx_profile(landed_quotes(spark, data_dir))
+
+
+def turnover_concentration(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per landed date, the share of turnover taken by the ``k`` largest quotes."""
+    return metrics.turnover_concentration(daily_clean_quotes(spark, data_dir), k)

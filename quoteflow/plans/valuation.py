@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteflow.functions.dates import parse_obs_date
 from quoteflow.operators import clean, history, landing, metrics, rankings
 from quoteflow.schemas import DEFAULT_MARKET
 from quoteflow.sources.tables import read_valuation, typed_valuation
@@ -76,3 +77,9 @@ def valuation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged valuation history: newest landing wins per (market, obs_date)."""
     pe = landing.landed(read_valuation(spark, data_dir), landing.VALUATION_KEYS)
     return history.merge_valuation_history(history.valuation_history_rows(pe))
+
+
+def pe_history_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market of the latest landing: the current P/E and its percentile in history."""
+    pe = latest_valuation(spark, data_dir).withColumn("obs_date", parse_obs_date("date"))
+    return metrics.pe_position(pe)

@@ -90,3 +90,12 @@ def test_views_answer_sql(spark, data_root):
     assert n == raw > 0
     years = spark.sql("SELECT year, count(*) FROM pe_clean GROUP BY year").count()
     assert years > 0
+
+
+def test_rename_positional_checks_width(spark):
+    from quoteflow.operators.clean import rename_positional
+
+    df = spark.createDataFrame([("a", "b")], "x string, y string")
+    assert rename_positional(df, ["code", "name"]).columns == ["code", "name"]
+    with pytest.raises(ValueError):
+        rename_positional(df, ["code", "name", "price"])

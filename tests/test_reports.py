@@ -104,3 +104,28 @@ def test_report_job_skips_dates_already_written(spark, wh, tmp_dir):
     second = reports.daily_report_job(spark, wh, report.echo_generator, out_dir=tmp_dir)
     assert {r.report_date: r.document for r in second.collect()} == before
     assert sinks.read_documents(spark, tmp_dir).count() == 2
+
+
+class CountingGenerator:
+    """Generator factory that records every call in a file (local runs only)."""
+
+    def __init__(self, path):
+        self.path = path
+
+    def __call__(self):
+        path = self.path
+
+        def fn(messages, temperature, max_tokens):
+            with open(path, "a", encoding="utf-8") as f:
+                f.write("call\n")
+            return "made-up narrative"
+
+        return fn
+
+
+def test_generation_runs_once_per_date(spark, wh, tmp_dir):
+    calls = f"{tmp_dir}/calls.txt"
+    out = reports.daily_report_job(spark, wh, CountingGenerator(calls), out_dir=f"{tmp_dir}/docs")
+    assert out.count() == 2
+    with open(calls, encoding="utf-8") as f:
+        assert len(f.readlines()) == 2

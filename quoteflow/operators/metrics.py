@@ -90,21 +90,27 @@ def index_range_stats(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def table_profile(tables: dict, clean_name: str | None = None) -> DataFrame:
-    """One row per named table: row count and its canonical columns.
+def table_profile(tables: dict) -> DataFrame:
+    """One row per named count: rows counted and the canonical columns listed.
 
-    ``tables`` maps a dataset name to ``(DataFrame, columns)``.  Counts come
-    from one aggregate per table; the column list is a literal.
+    ``tables`` maps a source DataFrame to a list of ``(dataset, columns,
+    condition)`` entries; ``condition`` is a Column, or None to count every
+    row.  All counts over one source come from a single aggregate, so each
+    table is scanned once however many counts it feeds.
     """
     rows = None
-    for name, (df, columns) in tables.items():
-        part = df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("dataset"),
-            "n_rows",
-            F.lit(len(columns)).cast("int").alias("n_cols"),
-            F.lit(",".join(columns)).alias("columns"),
-        )
-        rows = part if rows is None else rows.unionByName(part)
+    for df, entries in tables:
+        counts = df.agg(*[
+            F.count(F.lit(1) if cond is None else F.when(cond, 1)).alias(f"_n{i}")
+            for i, (_, _, cond) in enumerate(entries)
+        ])
+        unpivoted = counts.select(F.explode(F.array(*[
+            F.struct(F.lit(name).alias("dataset"), F.col(f"_n{i}").alias("n_rows"),
+                     F.lit(len(columns)).cast("int").alias("n_cols"),
+                     F.lit(",".join(columns)).alias("columns"))
+            for i, (name, columns, _) in enumerate(entries)
+        ])).alias("_r")).select("_r.*")
+        rows = unpivoted if rows is None else rows.unionByName(unpivoted)
     return rows
 
 

@@ -7,7 +7,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.operators import clean, history, landing, metrics
+from quoteflow.operators import history, landing, metrics
 from quoteflow.plans.index import landed_bars
 from quoteflow.schemas import (
     BAR_COLUMNS,
@@ -170,13 +170,18 @@ def upsert_valuation_history(spark: SparkSession, data_dir: str,
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts and canonical columns of each input and of the cleaned quotes."""
-    quotes = read_quotes(spark, data_dir)
-    return metrics.table_profile({
-        "spot": (quotes, QUOTE_COLUMNS),
-        "hist": (read_bars(spark, data_dir), BAR_COLUMNS),
-        "pe": (read_valuation(spark, data_dir), VALUATION_COLUMNS),
-        "spot_clean": (clean.filter_required(quotes), CLEAN_QUOTE_COLUMNS),
-    })
+    return profile(read_quotes(spark, data_dir), read_bars(spark, data_dir),
+                   read_valuation(spark, data_dir))
+
+
+def profile(quotes: DataFrame, bars: DataFrame, valuation: DataFrame) -> DataFrame:
+    """Counts of quotes, bars, valuation and cleaned quotes with their columns."""
+    required = F.col("code").isNotNull() & F.col("price").isNotNull()
+    return metrics.table_profile([
+        (quotes, [("spot", QUOTE_COLUMNS, None), ("spot_clean", CLEAN_QUOTE_COLUMNS, required)]),
+        (bars, [("hist", BAR_COLUMNS, None)]),
+        (valuation, [("pe", VALUATION_COLUMNS, None)]),
+    ])
 
 
 def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:

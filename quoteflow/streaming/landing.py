@@ -110,32 +110,37 @@ class LandingStream:
     keys: Sequence[str]
     outputs: list = field(default_factory=list)
 
-    def owners(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """(all owners for this batch's keys, owners first decided in this batch)."""
+    def owners(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Owners of every key seen so far, flagged ``_new`` when decided in this batch.
+
+        The run summary and the earlier owners are both one row per key (or
+        per key and run), so their joins are left to the planner; the result
+        is materialised once, counted, and broadcast only under the limit.
+        """
         spark = batch.sparkSession
         keys = list(self.keys)
         runs = batch.groupBy(*keys, "run_id").agg(F.min("landed_at").alias("first_landed_at"))
         earlier = read_before(spark, self.owners_path, batch_id)
         if earlier is not None:
-            earlier = earlier.select(*keys, "run_id")
-            runs = runs.join(broadcast_if_small(earlier.select(*keys)), keys, "left_anti")
+            runs = runs.join(earlier.select(*keys), keys, "left_anti")
         best = runs.groupBy(*keys).agg(F.min(F.struct("first_landed_at", "run_id")).alias("_w"))
-        new = best.select(*keys, F.col("_w.run_id").alias("run_id"),
-                          F.col("_w.first_landed_at").alias("first_landed_at"))
-        new = broadcast_if_small(new)
-        everyone = new.select(*keys, "run_id")
+        everyone = best.select(*keys, F.col("_w.run_id").alias("run_id"),
+                               F.col("_w.first_landed_at").alias("first_landed_at"),
+                               F.lit(True).alias("_new"))
         if earlier is not None:
-            everyone = everyone.unionByName(earlier)
-        return everyone, new
+            everyone = everyone.unionByName(
+                earlier.select(*keys, "run_id", "first_landed_at", F.lit(False).alias("_new")))
+        return broadcast_if_small(everyone)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            owners, new = self.owners(batch, batch_id)
-            landed = batch.join(broadcast_if_small(owners), [*self.keys, "run_id"], "left_semi")
+            owners = self.owners(batch, batch_id)
+            landed = batch.join(owners.select(*self.keys, "run_id"), [*self.keys, "run_id"],
+                                "left_semi")
             for output in self.outputs:
                 output.write(landed, batch_id)
-            write_batch(new, self.owners_path, batch_id)
+            write_batch(owners.where(F.col("_new")).drop("_new"), self.owners_path, batch_id)
         finally:
             batch.unpersist()
 

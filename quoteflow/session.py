@@ -36,6 +36,29 @@ def local_session(app_name: str = "quoteflow", cores: str = "*", shuffle_partiti
     return spark
 
 
+# Settings for large clusters: adaptive execution sizes shuffles at run time,
+# so the initial partition count only needs to be large enough.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_cluster_settings(spark: SparkSession, overrides: dict | None = None) -> None:
+    """Apply :data:`CLUSTER_SETTINGS` (and ``overrides``) to a running session."""
+    for key, value in {**CLUSTER_SETTINGS, **(overrides or {})}.items():
+        spark.conf.set(key, value)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, setting it from configuration if needed.
 

@@ -1,5 +1,6 @@
 """Edge cases of cleaning, valuation years, trailing windows and number text."""
 
+import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
@@ -106,3 +107,19 @@ def test_top_k_matches_brute_force(spark, rows, k):
     expected = [(rows[i][0], rows[i][1]) for i in sorted(range(len(rows)), key=lambda i: key[i])][:k]
     assert got == expected
     assert df.where(F.col("code").isNull()).count() == sum(1 for c, _ in rows if c is None)
+
+
+DAYS = st.dates(min_value=dt.date(2019, 12, 1),
+                max_value=dt.date(2023, 2, 1))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(DAYS, min_size=1, max_size=12), st.lists(DAYS, max_size=8))
+def test_asof_dates_match_brute_force(spark, left, right):
+    from quoteflow.operators.joins import asof_dates
+
+    ldf = spark.createDataFrame([(d,) for d in left], "d date")
+    rdf = spark.createDataFrame([(d,) for d in right], "r date")
+    got = {r.d: r.m for r in asof_dates(ldf, "d", rdf, "r", "m").collect()}
+    expected = {d: max((r for r in right if r <= d), default=None) for d in left}
+    assert got == expected

@@ -49,19 +49,25 @@ def asof_dates(left: DataFrame, left_col: str, right: DataFrame, right_col: str,
         "_d", F.lit(1).alias("_side"), F.lit(None).cast("date").alias("_v"))
     rhs = right.select(F.col(right_col).alias("_d")).distinct().select(
         "_d", F.lit(0).alias("_side"), F.col("_d").alias("_v"))
-    both = lhs.unionByName(rhs).withColumn("_y", F.year("_d"))
+    # Both lists are per-date, so the union is bounded by the calendar; it is
+    # materialised once so neither input is read twice.
+    both, rows = materialize_counted(lhs.unionByName(rhs).withColumn("_y", F.year("_d")))
+    rhs = both.where(F.col("_side") == 0)
     in_year = Window.partitionBy("_y").orderBy("_d", "_side").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     matched = both.withColumn("_m", F.max("_v").over(in_year)).where(F.col("_side") == 1)
 
     # Last right-hand date of every year before each year: one row per year.
-    year_last = rhs.groupBy(F.year("_d").alias("_y")).agg(F.max("_v").alias("_ym"))
+    year_last = rhs.groupBy("_y").agg(F.max("_v").alias("_ym"))
     years = both.select("_y").distinct().join(year_last, "_y", "left")
     before = Window.orderBy("_y").rowsBetween(Window.unboundedPreceding, -1)
     carry = years.select("_y", F.max("_ym").over(before).alias("_carry"))
 
+    # The carry has at most one row per row of ``both``, whose count is known.
+    if rows <= BROADCAST_ROW_LIMIT:
+        carry = F.broadcast(carry)
     return (
-        matched.join(F.broadcast(carry), "_y", "left")
+        matched.join(carry, "_y", "left")
         .select(F.col("_d").alias(left_col),
                 F.coalesce("_m", "_carry").alias(out_col))
     )

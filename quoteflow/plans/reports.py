@@ -23,7 +23,8 @@ METRIC_COLUMNS = ("report_date", "valuation_date", "up_count", "down_count", "fl
 def valuation_asof_pairing(spark: SparkSession, data_dir: str,
                            symbol: str = DEFAULT_INDEX) -> DataFrame:
     """For each quote date, the newest valuation and bar landings on or before it."""
-    quote_dates = read_quotes(spark, data_dir).select(F.col("snapshot_date").alias("report_date"))
+    quote_dates, _ = materialize_counted(read_quotes(spark, data_dir).select(
+        F.col("snapshot_date").alias("report_date")).distinct())
     val_dates = read_valuation(spark, data_dir).select("snapshot_date")
     bar_dates = read_bars(spark, data_dir).where(F.col("symbol") == symbol).select("snapshot_date")
     val = asof_dates(quote_dates, "report_date", val_dates, "snapshot_date", "valuation_date")

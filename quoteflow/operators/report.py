@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions.text import MISSING, format_count, format_value
 from quoteflow.operators.joins import broadcast_if_small
+from quoteflow.session import ensure_workers_import_package
 from quoteflow.operators.rankings import BOARDS
 
 # Column header of each board's text table.
@@ -138,6 +139,7 @@ def generate(prompts: DataFrame, make_generator: Callable[[], GenerateFn],
     """
     schema = ("report_date date, generated_at timestamp_ntz, model string, "
               "temperature double, narrative string")
+    ensure_workers_import_package(prompts.sparkSession)
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fn = make_generator()

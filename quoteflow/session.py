@@ -8,6 +8,7 @@ back to a fresh folder of its own.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -93,3 +94,19 @@ def shared_work_dir(spark: SparkSession, label: str) -> str:
     """
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/quoteflow-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_workers_import_package(spark: SparkSession) -> None:
+    """Let local Python workers import this package from where the driver does.
+
+    Workers of a local session start from the driver's working folder, which
+    need not contain the package.  Cluster sessions are left alone: there the
+    package must be installed on the executors or shipped with ``--py-files``.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    current = [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in current:
+        sc.environment["PYTHONPATH"] = os.pathsep.join([root, *current])

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the plain queries return.
+"""DuckDB SQL stating what the plain queries return.
 
 Each ``<query>.sql`` file beside this module computes the same rows as the
 query of that name, over the tables registered as views under their own
@@ -11,7 +11,7 @@ from importlib import resources
 
 
 def oracle_queries() -> dict[str, str]:
-    """Map of query name to its reference SQL text."""
+    """Map of query name to its DuckDB SQL text."""
     out = {}
     for entry in resources.files(__package__).iterdir():
         if entry.name.endswith(".sql") and not entry.name.startswith("_"):

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against exact or brute-force forms."""
+"""Queries without DuckDB SQL, checked against exact or brute-force forms."""
 
 from pyspark.sql import functions as F
 

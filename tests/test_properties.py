@@ -82,3 +82,31 @@ def test_only_generation_runs_python(spark, odd):
                quotes.closing_cross_section(spark, odd)):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, odd):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    results = {}
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            results[mode] = [
+                sorted(map(tuple, quotes.daily_market_summary(spark, odd).collect()), key=repr),
+                sorted(map(tuple, index.index_bar_change_pct(spark, odd).collect()), key=repr),
+                sorted(map(tuple, valuation.pe_history_range_by_market(spark, odd).collect()), key=repr),
+            ]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert results["true"] == results["false"]
+
+
+def test_landed_warehouse_prunes_to_the_newest_partition(spark, data_root, tmp_dir):
+    from quoteflow.plans import ingest
+
+    warehouse = ingest.land_all(spark, f"{data_root}/sf0.001", f"{tmp_dir}/wh")
+    df = quotes.top_gainers(spark, warehouse)
+    df.collect()
+    plan = _plan(df)
+    scans = [line for line in plan.splitlines() if "Scan parquet" in line and "spot_quotes" in line]
+    pruned = [line for line in scans if "PartitionFilters: [isnotnull(snapshot_date" in line]
+    assert pruned, scans

@@ -85,3 +85,24 @@ def test_landing_audit_flags_the_kept_run(spark, fetched):
     assert got[("2024-01-02", 2024010201)] == (True, 0)
     assert got[("2024-01-02", 2024010202)] == (False, 0)
     assert got[("2024-01-03", 2024010301)] == (True, 2)
+
+
+def test_processing_without_bars_and_without_required_inputs(spark, tmp_dir):
+    import shutil
+
+    from quoteflow.plans import index, process
+    from quoteflow.sources.tables import MissingSourceError
+    from tests.warehouse import DAY1_PE, valuation_rows
+
+    path = write_warehouse(spark, f"{tmp_dir}/wh", quote_rows("2024-01-02", DAY1_QUOTES), None,
+                           valuation_rows("2024-01-02", DAY1_PE))
+    cleaned = process.process_market_snapshot(spark, path, f"{tmp_dir}/out")
+    assert cleaned.count() == 6
+    assert tuple(index.index_range_stats(spark, path).collect()[0]) == (None, None, None)
+    assert ingest.scan_index_bars(spark, path).count() == 0
+    shutil.rmtree(f"{tmp_dir}/wh/market_valuation.parquet")
+    with pytest.raises(MissingSourceError):
+        process.process_market_snapshot(spark, path, f"{tmp_dir}/out2")
+    shutil.rmtree(f"{tmp_dir}/wh/spot_quotes.parquet")
+    with pytest.raises(MissingSourceError):
+        ingest.scan_quotes(spark, path)

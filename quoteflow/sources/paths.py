@@ -10,3 +10,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     sc = spark.sparkContext
     hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def remove_path(spark: SparkSession, path: str) -> bool:
+    """Delete ``path`` recursively; callers pass only paths they created."""
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(sc._jsc.hadoopConfiguration()).delete(hpath, True))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow.operators.joins import broadcast_if_small
-from quoteflow.sources.paths import path_exists
+from quoteflow.sources.paths import path_exists, remove_path
 
 BATCH = "batch_id"
 
@@ -91,15 +91,25 @@ class StateOutput:
 
     ``merge`` gets the previous full state (or None) and the batch's landed
     rows and returns the new full state, written as this batch's version.
+    Versions this output wrote earlier in the same run are removed once
+    ``keep`` newer ones exist; the newest two always remain, so a batch
+    replayed after a failure still finds the state it started from.
+    Versions left by earlier runs are never touched.
     """
 
     path: str
     merge: Callable[[DataFrame | None, DataFrame], DataFrame]
+    keep: int = 2
+    written: list = field(default_factory=list)
 
     def write(self, landed: DataFrame, batch_id: int) -> None:
         spark = landed.sparkSession
         previous = latest_state_before(spark, self.path, batch_id)
         write_batch(self.merge(previous, landed), self.path, batch_id)
+        if batch_id not in self.written:
+            self.written.append(batch_id)
+        while len(self.written) > max(self.keep, 2):
+            remove_path(spark, f"{self.path.rstrip('/')}/{BATCH}={self.written.pop(0)}")
 
 
 @dataclass

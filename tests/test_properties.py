@@ -110,3 +110,13 @@ def test_landed_warehouse_prunes_to_the_newest_partition(spark, data_root, tmp_d
     scans = [line for line in plan.splitlines() if "Scan parquet" in line and "spot_quotes" in line]
     pruned = [line for line in scans if "PartitionFilters: [isnotnull(snapshot_date" in line]
     assert pruned, scans
+
+
+def test_per_key_reductions_combine_before_the_shuffle(spark, odd):
+    for df in (quotes.closing_cross_section(spark, odd), index.bar_history(spark, odd),
+               quotes.daily_market_summary(spark, odd)):
+        plan = _plan(df)
+        first_exchange = plan.find("Exchange hashpartitioning")
+        assert first_exchange >= 0
+        below = plan[first_exchange:]
+        assert "partial_" in below, plan

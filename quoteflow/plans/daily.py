@@ -13,7 +13,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.operators import landing, report
+from quoteflow.operators import report
 from quoteflow.operators.joins import broadcast_if_small, materialize_counted
 from quoteflow.plans import ingest, process, reports
 from quoteflow.session import shared_work_dir
@@ -41,7 +41,7 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | Non
     if done is not None:
         prompts = prompts.join(broadcast_if_small(done), "report_date", "left_anti")
     prompts, _ = materialize_counted(prompts)
-    stored = report.newest_usable_drafts(read_drafts(spark, data_dir)).join(
+    stored = report.newest_usable_drafts(read_drafts(spark, data_dir, required=False)).join(
         prompts.select("report_date"), "report_date", "left_semi")
     stored, _ = materialize_counted(stored)
     fresh = report.generate(prompts.join(stored.select("report_date"), "report_date", "left_anti"),
@@ -50,6 +50,5 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | Non
                                   .unionByName(fresh.select("report_date", "generated_at",
                                                             "narrative")))
     sinks.write_documents(docs, reports_dir)
-    latest = landing.first_runs(read_quotes(spark, warehouse)).agg(
-        F.max("snapshot_date")).scalar()
+    latest = read_quotes(spark, warehouse).agg(F.max("snapshot_date")).scalar()
     return sinks.read_documents(spark, reports_dir).where(F.col("report_date") == latest)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from quoteflow.schemas import (
     BAR_COLUMNS,
@@ -49,7 +50,12 @@ def table_path(data_dir: str, name: str) -> str:
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     for path in (table_path(data_dir, name), f"{data_dir.rstrip('/')}/{name}"):
         if path_exists(spark, path):
-            return spark.read.parquet(path)
+            try:
+                return spark.read.parquet(path)
+            except AnalysisException as err:
+                # A folder without data files (nothing landed yet) has no schema.
+                if "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                    raise
     raise MissingSourceError(f"no landing of {name} under {data_dir}")
 
 
@@ -96,9 +102,21 @@ def read_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(*VALUATION_META, *VALUATION_COLUMNS)
 
 
-def read_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generated report narratives, one row per generation attempt."""
-    return _read(spark, data_dir, "report_drafts").select(*DRAFT_COLUMNS)
+DRAFT_SCHEMA = ("report_date date, generated_at timestamp_ntz, model string, "
+                "temperature double, narrative string")
+
+
+def read_drafts(spark: SparkSession, data_dir: str, required: bool = True) -> DataFrame:
+    """Generated report narratives, one row per generation attempt.
+
+    With ``required=False`` an absent table reads as no drafts.
+    """
+    try:
+        return _read(spark, data_dir, "report_drafts").select(*DRAFT_COLUMNS)
+    except MissingSourceError:
+        if required:
+            raise
+        return spark.createDataFrame([], DRAFT_SCHEMA)
 
 
 def typed_bars(bars: DataFrame) -> DataFrame:

@@ -59,3 +59,14 @@ def test_end_to_end_run_resumes_without_regenerating(spark, tmp_dir):
     with open(calls, encoding="utf-8") as f:
         assert len(f.readlines()) == 1
     assert spark.read.parquet(f"{work}/warehouse/spot_quotes").count() == len(DAY1_QUOTES) + len(DAY2_QUOTES)
+
+
+def test_end_to_end_run_without_stored_drafts(spark, tmp_dir):
+    import shutil
+
+    src = write_warehouse(spark, f"{tmp_dir}/src", quote_rows("2024-01-02", DAY1_QUOTES), None,
+                          valuation_rows("2024-01-02", DAY1_PE))
+    shutil.rmtree(f"{tmp_dir}/src/report_drafts.parquet")
+    out = daily.daily_run_end_to_end(spark, src, f"{tmp_dir}/work").collect()
+    assert [r.report_date.isoformat() for r in out] == ["2024-01-02"]
+    assert "今日A股市场概况（2024-01-02）" in out[0].document

@@ -58,10 +58,12 @@ def board_texts(boards: DataFrame, groups: DataFrame | None = None,
     )
     entries = boards.select(*by, "board", F.struct("rank", line.alias("line")).alias("_e"))
     empty = skeleton.select(*by, "board", F.lit(None).cast(entries.schema["_e"].dataType).alias("_e"))
-    header = F.concat_ws(" ", F.lit("code"), F.lit("name"),
-                         F.element_at(F.create_map(*[x for b, h in BOARD_VALUE_HEADER.items()
-                                                     for x in (F.lit(b), F.lit(h))]),
-                                      F.col("board")))
+    value_header = F.lit(None).cast("string")
+    for board, column in BOARD_VALUE_HEADER.items():
+        value_header = F.when(F.col("board") == board, F.lit(column)).otherwise(value_header)
+    header = F.concat_ws(" ", F.lit("code"), F.lit("name"), value_header)
+    lines = F.when(F.size("_rows") > 0,
+                   F.array_join(F.transform("_rows", lambda r: r["line"]), "\n"))
     return (
         entries.unionByName(empty)
         .groupBy(*by, "board")
@@ -69,8 +71,7 @@ def board_texts(boards: DataFrame, groups: DataFrame | None = None,
         .select(
             *by,
             "board",
-            F.concat_ws("\n", header, F.array_join(F.transform("_rows", lambda r: r["line"]), "\n"))
-            .alias("text"),
+            F.concat_ws("\n", header, lines).alias("text"),
         )
     )
 

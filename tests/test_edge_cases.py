@@ -123,3 +123,15 @@ def test_asof_dates_match_brute_force(spark, left, right):
     got = {r.d: r.m for r in asof_dates(ldf, "d", rdf, "r", "m").collect()}
     expected = {d: max((r for r in right if r <= d), default=None) for d in left}
     assert got == expected
+
+
+def test_empty_boards_still_render(spark, tmp_dir):
+    from quoteflow.plans import reports
+    from tests.warehouse import quote_rows
+
+    # Made-up quotes without a change figure.
+    rows = [("sh600001", "甲", "1.00", None, None, None, None, None, None, None, None, "1", "10", "15:00:00")]
+    path = write_warehouse(spark, tmp_dir, quote_rows("2024-01-02", rows), None, [])
+    texts = {r.board: r.text for r in reports.render_leaderboards(spark, path).collect()}
+    assert texts == {"gainers": "code name change_pct", "losers": "code name change_pct",
+                     "turnover": "code name amount_num"}

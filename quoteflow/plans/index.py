@@ -28,9 +28,9 @@ def latest_bars(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_INDEX,
 
 
 def index_bar_change_pct(spark: SparkSession, data_dir: str,
-                         symbol: str = DEFAULT_INDEX) -> DataFrame:
+                         symbol: str = DEFAULT_INDEX, as_of=None) -> DataFrame:
     """Bars of the symbol's latest landing with the same-day return added."""
-    bars = typed_bars(latest_bars(spark, data_dir, symbol))
+    bars = typed_bars(latest_bars(spark, data_dir, symbol, as_of))
     return clean.bar_change_pct(bars).select(
         "snapshot_date", "symbol", "date", *BAR_NUMERIC, "change_pct")
 
@@ -45,9 +45,10 @@ def trailing_index_history(spark: SparkSession, data_dir: str, symbol: str = DEF
                        *[to_number(c).alias(c) for c in BAR_NUMERIC])
 
 
-def index_range_stats(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_INDEX) -> DataFrame:
+def index_range_stats(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_INDEX,
+                      as_of=None) -> DataFrame:
     """Close range and mean same-day return of the symbol's latest landing."""
-    bars = clean.bar_change_pct(typed_bars(latest_bars(spark, data_dir, symbol)))
+    bars = clean.bar_change_pct(typed_bars(latest_bars(spark, data_dir, symbol, as_of)))
     return metrics.index_range_stats(bars)
 
 

@@ -26,9 +26,9 @@ def latest_quote_snapshot(spark: SparkSession, data_dir: str, as_of=None) -> Dat
     return latest_quotes(spark, data_dir, as_of).select("snapshot_date", *QUOTE_COLUMNS)
 
 
-def filter_required_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_required_quotes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Latest snapshot without quotes whose raw code or raw price is missing."""
-    return clean.filter_required(latest_quotes(spark, data_dir)).select(
+    return clean.filter_required(latest_quotes(spark, data_dir, as_of)).select(
         "snapshot_date", *QUOTE_COLUMNS)
 
 
@@ -37,9 +37,9 @@ def clean_quotes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return clean.clean_quotes(latest_quotes(spark, data_dir, as_of))
 
 
-def quotes_with_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def quotes_with_change(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Cleaned quotes of the latest snapshot that have a change figure."""
-    return clean.with_change(clean_quotes(spark, data_dir))
+    return clean.with_change(clean_quotes(spark, data_dir, as_of))
 
 
 def closing_cross_section(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,31 +47,34 @@ def closing_cross_section(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.closing_quotes(landed_quotes(spark, data_dir))
 
 
-def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_breadth(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Securities rising, falling and unchanged in the latest snapshot."""
-    return metrics.market_breadth(quotes_with_change(spark, data_dir))
+    return metrics.market_breadth(quotes_with_change(spark, data_dir, as_of))
 
 
-def mean_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_change(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Equal-weighted mean change of the latest snapshot."""
-    return metrics.mean_change(quotes_with_change(spark, data_dir))
+    return metrics.mean_change(quotes_with_change(spark, data_dir, as_of))
 
 
-def top_gainers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return rankings.top_gainers(clean_quotes(spark, data_dir), k)
+def top_gainers(spark: SparkSession, data_dir: str, k: int = 10, as_of=None) -> DataFrame:
+    """The ``k`` largest changes of the latest snapshot (on or before ``as_of``)."""
+    return rankings.top_gainers(clean_quotes(spark, data_dir, as_of), k)
 
 
-def top_losers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return rankings.top_losers(clean_quotes(spark, data_dir), k)
+def top_losers(spark: SparkSession, data_dir: str, k: int = 10, as_of=None) -> DataFrame:
+    """The ``k`` lowest changes, missing changes first."""
+    return rankings.top_losers(clean_quotes(spark, data_dir, as_of), k)
 
 
-def top_turnover(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return rankings.top_turnover(clean_quotes(spark, data_dir), k)
+def top_turnover(spark: SparkSession, data_dir: str, k: int = 10, as_of=None) -> DataFrame:
+    """The ``k`` largest turnovers."""
+    return rankings.top_turnover(clean_quotes(spark, data_dir, as_of), k)
 
 
-def report_leaderboards(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def report_leaderboards(spark: SparkSession, data_dir: str, k: int = 10, as_of=None) -> DataFrame:
     """The report's gainers, losers and turnover boards for the latest snapshot."""
-    return rankings.report_boards(quotes_with_change(spark, data_dir), k)
+    return rankings.report_boards(quotes_with_change(spark, data_dir, as_of), k)
 
 
 # ------------------------------------------------------------ every date

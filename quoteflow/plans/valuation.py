@@ -38,22 +38,26 @@ def valuation_year(spark: SparkSession, data_dir: str) -> DataFrame:
         "snapshot_date", "market", "date", "index_val", "avg_pe", "year")
 
 
-def pe_by_year(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET) -> DataFrame:
+def pe_by_year(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET,
+               as_of=None) -> DataFrame:
     """Mean P/E per year of one market's latest landing, not rounded."""
-    return metrics.pe_by_year(_market(latest_valuation(spark, data_dir), market))
+    return metrics.pe_by_year(_market(latest_valuation(spark, data_dir, as_of), market))
 
 
 def pe_by_year_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.pe_by_year(latest_valuation(spark, data_dir), ["market"])
 
 
-def latest_pe(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET) -> DataFrame:
+def latest_pe(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET,
+              as_of=None) -> DataFrame:
     """The latest year's mean P/E (not the latest observation), 2 places."""
-    return metrics.latest_pe(pe_by_year(spark, data_dir, market))
+    return metrics.latest_pe(pe_by_year(spark, data_dir, market, as_of))
 
 
-def pe_history_range(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET) -> DataFrame:
-    return metrics.pe_history_range(pe_by_year(spark, data_dir, market))
+def pe_history_range(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET,
+                     as_of=None) -> DataFrame:
+    """Max, min and unweighted mean of the yearly means, 2 places."""
+    return metrics.pe_history_range(pe_by_year(spark, data_dir, market, as_of))
 
 
 def pe_history_range_by_market(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,3 +97,12 @@ def test_as_of_selects_an_earlier_snapshot(spark, both_days):
     rows = quotes.latest_quote_snapshot(spark, both_days, as_of="2024-01-02").collect()
     assert len(rows) == 8 and {r.snapshot_date.isoformat() for r in rows} == {"2024-01-02"}
     assert quotes.latest_quote_snapshot(spark, both_days, as_of="2023-12-31").count() == 0
+
+
+def test_as_of_reaches_every_latest_job(spark, both_days):
+    day1 = "2024-01-02"
+    assert one(quotes.market_breadth(spark, both_days, as_of=day1)) == (2, 2, 1)
+    assert one(quotes.mean_change(spark, both_days, as_of=day1)) == (2.5,)
+    assert codes(quotes.top_losers(spark, both_days, k=2, as_of=day1)) == ["bj830005", "sz300004"]
+    assert one(valuation.pe_history_range(spark, both_days, as_of=day1)) == (20.0, 12.0, 14.67)
+    assert one(index.index_range_stats(spark, both_days, as_of=day1)) == (101.0, 801.0, 1.07)

@@ -67,6 +67,29 @@ def report_metrics(report_dates: DataFrame, quotes: DataFrame, valuation: DataFr
     )
 
 
+def market_valuation_figures(valuation: DataFrame) -> DataFrame:
+    """Headline P/E figures of every valuation landing, one row per market."""
+    keys = ["snapshot_date", "market"]
+    yearly = metrics.pe_by_year(valuation, keys)
+    return metrics.pe_figures(yearly, keys).withColumnRenamed("snapshot_date", "valuation_date")
+
+
+def report_metrics_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's four P/E figures for every market segment and landed quote date.
+
+    Each quote date takes the newest valuation landing on or before it, as
+    the daily figures do, and gets one row per market of that landing.  A
+    date with no valuation landing before it keeps one row with NULL market
+    and figures.  Only per-date and per-(date, market) tables are joined.
+    """
+    _, quote_runs = landing.landed_with_runs(read_quotes(spark, data_dir), landing.QUOTE_KEYS)
+    valuation, valuation_dates = landed_valuation_with_dates(spark, data_dir)
+    pairs = asof_dates(quote_runs.select(F.col("snapshot_date").alias("report_date")),
+                       "report_date", valuation_dates, "snapshot_date", "valuation_date")
+    return pairs.join(market_valuation_figures(valuation), "valuation_date", "left").select(
+        "report_date", "valuation_date", "market", "latest_pe", "pe_max", "pe_min", "pe_mean")
+
+
 def _daily_inputs(spark: SparkSession, data_dir: str):
     """Usable quotes of every landed date, the report dates, landed valuation and its dates."""
     rows, runs = landing.landed_with_runs(read_quotes(spark, data_dir), landing.QUOTE_KEYS)

@@ -129,3 +129,25 @@ def test_generation_runs_once_per_date(spark, wh, tmp_dir):
     assert out.count() == 2
     with open(calls, encoding="utf-8") as f:
         assert len(f.readlines()) == 2
+
+
+def test_metrics_by_market(spark, tmp_path):
+    # A second market with an undated row; quotes start a day before any valuation.
+    other = [("2023-06-30", "1", "30"), ("2024-01-02", "1", "40"), ("bad", "1", "50")]
+    path = write_warehouse(
+        spark, str(tmp_path),
+        quote_rows("2024-01-01", DAY1_QUOTES) + quote_rows("2024-01-02", DAY1_QUOTES)
+        + quote_rows("2024-01-03", DAY2_QUOTES),
+        None, valuation_rows("2024-01-02", DAY1_PE) + valuation_rows("2024-01-02", other, "sz"))
+    got = {(r.report_date.isoformat(), r.market): r
+           for r in reports.report_metrics_by_market(spark, path).collect()}
+    assert set(got) == {("2024-01-01", None), ("2024-01-02", "all_a"), ("2024-01-02", "sz"),
+                        ("2024-01-03", "all_a"), ("2024-01-03", "sz")}
+    assert got[("2024-01-01", None)].valuation_date is None
+    sz = got[("2024-01-03", "sz")]
+    assert sz.valuation_date.isoformat() == "2024-01-02"
+    assert (sz.latest_pe, sz.pe_max, sz.pe_min, sz.pe_mean) == (40.0, 50.0, 30.0, 40.0)
+    daily = {r.report_date.isoformat(): r for r in reports.report_metrics_daily(spark, path).collect()}
+    for day in ("2024-01-02", "2024-01-03"):
+        a, b = got[(day, "all_a")], daily[day]
+        assert (a.latest_pe, a.pe_max, a.pe_min, a.pe_mean) == (b.latest_pe, b.pe_max, b.pe_min, b.pe_mean)

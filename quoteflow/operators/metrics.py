@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.functions.numeric import exact_mean, exact_mean_rounded
-from quoteflow.operators.joins import broadcast_if_small
+from quoteflow.operators.joins import asof_dates, broadcast_if_small
 
 # Second-level means (means of means) keep 14 fractional digits.
 MEAN_OF_MEANS_DECIMAL = "decimal(30,14)"
@@ -81,6 +81,29 @@ def pe_history_range(yearly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return pe_figures(yearly, by).select(*by, "pe_max", "pe_min", "pe_mean")
 
 
+def headline_metrics(report_dates: DataFrame, summary: DataFrame, valuation_dates: DataFrame,
+                     figures: DataFrame) -> DataFrame:
+    """Breadth, mean change and P/E figures per report date.
+
+    ``report_dates`` lists the dates (``report_date``); ``summary`` holds
+    breadth and ``avg_change`` per ``report_date``; ``valuation_dates`` lists
+    the landed valuation dates (``snapshot_date``) and ``figures`` the P/E
+    figures per ``valuation_date``.  Each date takes the newest valuation
+    landing on or before it; a date without usable quotes counts 0 rising,
+    falling and unchanged.  Every input is a per-date table.
+    """
+    pairs = asof_dates(report_dates, "report_date", valuation_dates,
+                       "snapshot_date", "valuation_date")
+    joined = (pairs.join(summary, "report_date", "left")
+              .join(figures, "valuation_date", "left"))
+    return joined.select(
+        "report_date", "valuation_date",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("up_count", "down_count", "flat_count")],
+        "avg_change", "latest_pe", "pe_max", "pe_min", "pe_mean",
+    )
+
+
 def index_range_stats(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Lowest and highest close and the mean per-bar return (2 places)."""
     return _group(bars, by).agg(

@@ -54,17 +54,8 @@ def report_metrics(report_dates: DataFrame, quotes: DataFrame, valuation: DataFr
         valuation_dates = valuation.select("snapshot_date")
     summary = metrics.market_summary(quotes, ["snapshot_date"]).withColumnRenamed(
         "snapshot_date", "report_date")
-    pairs = asof_dates(report_dates, "report_date", valuation_dates,
-                       "snapshot_date", "valuation_date")
-    figures = valuation_figures(valuation, market)
-    joined = (pairs.join(summary, "report_date", "left")
-              .join(figures, "valuation_date", "left"))
-    return joined.select(
-        "report_date", "valuation_date",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ("up_count", "down_count", "flat_count")],
-        "avg_change", "latest_pe", "pe_max", "pe_min", "pe_mean",
-    )
+    return metrics.headline_metrics(report_dates, summary, valuation_dates,
+                                    valuation_figures(valuation, market))
 
 
 def market_valuation_figures(valuation: DataFrame) -> DataFrame:

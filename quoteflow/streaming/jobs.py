@@ -1,11 +1,12 @@
-"""Streaming jobs: landing, quarantine, per-date summaries and bar history.
+"""Streaming jobs: landing, quarantine, per-date summaries, bar history and headline figures.
 
 Each job takes a streaming DataFrame of raw landings (the columns of the
 warehouse table it lands), an output folder and a checkpoint folder, and
 returns the started query.  Outputs are read back with the ``read_*``
 functions.  State outputs are small per-key tables: one row per date for
 summaries, k rows per date for top lists, one row per (symbol, bar date)
-for the bar history.
+for the bar history, one row per (landing date, market, year) for the
+valuation sums behind the report's P/E figures.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow.functions.numeric import SUM_DECIMAL
-from quoteflow.operators import clean, history, rankings
-from quoteflow.operators.landing import BAR_KEYS, QUOTE_KEYS
-from quoteflow.schemas import BAR_COLUMNS, QUOTE_COLUMNS
+from quoteflow.operators import clean, history, metrics, rankings
+from quoteflow.operators.landing import BAR_KEYS, QUOTE_KEYS, VALUATION_KEYS
+from quoteflow.schemas import BAR_COLUMNS, DEFAULT_MARKET, QUOTE_COLUMNS, VALUATION_COLUMNS
+from quoteflow.sources.paths import path_exists
+from quoteflow.sources.tables import typed_valuation
 from quoteflow.streaming.landing import (
     AppendOutput,
     LandingStream,
@@ -34,7 +37,8 @@ def _dirs(out_dir: str) -> dict:
     base = out_dir.rstrip("/")
     return {"owners": f"{base}/_owners", "landed": f"{base}/landed",
             "quarantine": f"{base}/quarantine", "summary": f"{base}/summary",
-            "top": f"{base}/top_gainers", "history": f"{base}/bar_history"}
+            "top": f"{base}/top_gainers", "history": f"{base}/bar_history",
+            "pe_yearly": f"{base}/pe_yearly"}
 
 
 # ---------------------------------------------------------------- quotes
@@ -119,13 +123,17 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
         "snapshot_date", "run_id", "code", "name", "price", "change_pct", "reason")
 
 
-def read_summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    state = read_state(spark, _dirs(out_dir)["summary"]).where(F.col("change_n") > 0)
+def _summary_state(spark: SparkSession, out_dir: str) -> DataFrame:
+    state = read_state(spark, _dirs(out_dir)["summary"])
     mean = F.round(F.try_divide(F.col("change_sum"), F.col("change_n").cast("decimal(20,0)")), 2)
-    return state.select("snapshot_date", "up_count", "down_count", "flat_count",
+    return state.select("snapshot_date", "up_count", "down_count", "flat_count", "change_n",
                         mean.cast("double").alias("avg_change"))
 
 
+def read_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _summary_state(spark, out_dir).where(F.col("change_n") > 0).drop("change_n")
+
+
 def read_top_gainers(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_state(spark, _dirs(out_dir)["top"]).select(
         "snapshot_date", F.col("rank").cast("int").alias("rank"), "code", "name", "change_pct")
@@ -172,3 +180,74 @@ def read_bar_history(spark: SparkSession, out_dir: str) -> DataFrame:
         "symbol", "bar_date", *history.BAR_VALUES, "snapshot_date")
 
 
+
+
+# ------------------------------------------------------------- valuation
+
+# Exact P/E sums of one (landing date, market, year) keep this type in every
+# state version, so the versions share one schema.
+PE_SUM_DECIMAL = "decimal(34,8)"
+
+
+def _pe_year_merge(previous: DataFrame | None, landed: DataFrame) -> DataFrame:
+    """Per (landing date, market, year) running exact P/E sums and counts."""
+    pe = clean.valuation_year(typed_valuation(landed))
+    v = F.col("avg_pe").cast(SUM_DECIMAL)
+    keys = ("snapshot_date", "market", "year")
+    partial = pe.groupBy(*keys).agg(F.sum(v).cast(PE_SUM_DECIMAL).alias("pe_sum"),
+                                    F.count(v).alias("pe_n"))
+    both = partial if previous is None else partial.unionByName(previous.select(*partial.columns))
+    return both.groupBy(*keys).agg(F.sum("pe_sum").cast(PE_SUM_DECIMAL).alias("pe_sum"),
+                                   F.sum("pe_n").cast("bigint").alias("pe_n"))
+
+
+def valuation_stream(out_dir: str, land: bool = True, figures: bool = False) -> LandingStream:
+    """A landing handler for valuation with the chosen outputs."""
+    d = _dirs(out_dir)
+    outputs = []
+    if land:
+        outputs.append(AppendOutput(d["landed"], _keep_columns(
+            ["snapshot_date", "run_id", "fetched_at", "landed_at", "market",
+             *VALUATION_COLUMNS])))
+    if figures:
+        outputs.append(StateOutput(d["pe_yearly"], _pe_year_merge))
+    return LandingStream(d["owners"], VALUATION_KEYS, outputs)
+
+
+def track_valuation(stream: DataFrame, out_dir: str, checkpoint_dir: str,
+                    land: bool = False) -> StreamingQuery:
+    """Keep the yearly P/E sums of every valuation landing current in ``out_dir``."""
+    return start(stream, valuation_stream(out_dir, land=land, figures=True), checkpoint_dir)
+
+
+def _landed_dates(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    path = _dirs(out_dir)["owners"]
+    return read_appended(spark, path).select("snapshot_date") if path_exists(spark, path) else None
+
+
+def read_report_metrics(spark: SparkSession, quotes_dir: str, valuation_dir: str,
+                        market: str = DEFAULT_MARKET) -> DataFrame:
+    """Headline report figures per landed quote date, from two streams' outputs.
+
+    ``quotes_dir`` is the output of a quote stream with the per-date summary
+    (``daily_market_summary`` or ``land_quotes(summary=True)``);
+    ``valuation_dir`` that of ``track_valuation``.  Every input is a per-date
+    (or per date, market and year) table; each quote date takes the newest
+    valuation landing on or before it, so a late valuation landing moves the
+    figures of every date after it.
+    """
+    dates = _landed_dates(spark, quotes_dir).select(F.col("snapshot_date").alias("report_date"))
+    summary = _summary_state(spark, quotes_dir).withColumnRenamed("snapshot_date", "report_date")
+    valuation_dates = _landed_dates(spark, valuation_dir)
+    if valuation_dates is None:
+        # No valuation has landed yet: every date keeps NULL P/E figures.
+        valuation_dates = spark.createDataFrame([], "snapshot_date date")
+        yearly = spark.createDataFrame([], "snapshot_date date, year int, avg_pe_val double")
+    else:
+        state = read_state(spark, _dirs(valuation_dir)["pe_yearly"])
+        yearly = state.where(F.col("market") == market).select(
+            "snapshot_date", "year",
+            F.try_divide(F.col("pe_sum").cast("double"), F.col("pe_n")).alias("avg_pe_val"))
+    figures = metrics.pe_figures(yearly, ["snapshot_date"]).withColumnRenamed(
+        "snapshot_date", "valuation_date")
+    return metrics.headline_metrics(dates, summary.drop("change_n"), valuation_dates, figures)

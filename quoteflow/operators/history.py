@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions.dates import parse_iso_date, parse_obs_date
@@ -79,6 +79,29 @@ def daily_returns(history: DataFrame) -> DataFrame:
                           day_return_pct("open", "close").alias("change_pct"))
 
 
+def drawdowns(history: DataFrame) -> DataFrame:
+    """Every bar's close, the running peak close and the drawdown from it in percent.
+
+    The peak is the symbol's greatest close on or before the bar date (NULL
+    closes skipped).  It is a running maximum within each calendar year plus
+    a carry of the earlier years' highs, taken from a table of one row per
+    symbol and year, so no window holds more than one year of one symbol's
+    bars.  ``drawdown_pct`` is ``(close - peak) / peak * 100`` to 2 places,
+    0 at a new high; NULL without a close or a peak, or when the peak is 0.
+    """
+    bars = history.select("symbol", "bar_date", "close", F.year("bar_date").alias("_y"))
+    in_year = Window.partitionBy("symbol", "_y").orderBy("bar_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    year_high = bars.groupBy("symbol", "_y").agg(F.max("close").alias("_high"))
+    before = Window.partitionBy("symbol").orderBy("_y").rowsBetween(Window.unboundedPreceding, -1)
+    carry = year_high.select("symbol", "_y", F.max("_high").over(before).alias("_carry"))
+    peak = F.greatest(F.col("_run"), F.col("_carry"))
+    return (bars.withColumn("_run", F.max("close").over(in_year))
+            .join(carry, ["symbol", "_y"], "left")
+            .select("symbol", "bar_date", "close", peak.alias("peak_close"),
+                    day_return_pct(peak, "close").alias("drawdown_pct")))
+
+
 def closing_quotes(landed_quotes: DataFrame) -> DataFrame:
     """One closing quote per (snapshot_date, code): greatest ``ts``, then ``fetched_at``.
 

@@ -84,6 +84,11 @@ def index_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.daily_returns(bar_history(spark, data_dir))
 
 
+def index_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar of the merged history with its running peak close and drawdown."""
+    return history.drawdowns(bar_history(spark, data_dir))
+
+
 def index_bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bar, how many landings carried it and how its volume and amount moved."""
     return history.bar_revisions(history.bar_history_rows(landed_bars(spark, data_dir)))

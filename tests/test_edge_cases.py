@@ -135,3 +135,25 @@ def test_empty_boards_still_render(spark, tmp_dir):
     texts = {r.board: r.text for r in reports.render_leaderboards(spark, path).collect()}
     assert texts == {"gainers": "code name change_pct", "losers": "code name change_pct",
                      "turnover": "code name amount_num"}
+
+
+def test_drawdown_carries_the_peak_across_years(spark):
+    import datetime as dt
+
+    from quoteflow.operators import history
+
+    day = dt.date.fromisoformat
+    bars = [("a", day("2022-12-29"), 100.0), ("a", day("2022-12-30"), None),
+            ("a", day("2023-01-03"), 80.0), ("a", day("2023-06-30"), 120.0),
+            ("a", day("2024-01-02"), 90.0), ("b", day("2023-01-03"), 0.0),
+            ("b", day("2023-01-04"), None), ("b", day("2024-01-02"), 5.0),
+            ("c", day("2023-01-03"), None)]
+    got = {(r.symbol, r.bar_date): (r.peak_close, r.drawdown_pct) for r in history.drawdowns(
+        spark.createDataFrame(bars, "symbol string, bar_date date, close double")).collect()}
+    # Brute force: the greatest close on or before each bar date.
+    for symbol, date, close in bars:
+        seen = [c for s, d, c in bars if s == symbol and d <= date and c is not None]
+        peak = max(seen) if seen else None
+        want = None if close is None or not peak else round((close - peak) / peak * 100, 2)
+        assert got[(symbol, date)] == (peak, want), (symbol, date)
+    assert got[("a", day("2024-01-02"))] == (120.0, -25.0)

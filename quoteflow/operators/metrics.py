@@ -81,6 +81,38 @@ def pe_history_range(yearly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return pe_figures(yearly, by).select(*by, "pe_max", "pe_min", "pe_mean")
 
 
+# Magnitude edges, in percent, of the change bands a market overview counts:
+# 0-1, 1-3, 3-5, 5-7 and over 7 percent, each rising and falling.
+CHANGE_BAND_EDGES = (1.0, 3.0, 5.0, 7.0)
+
+
+def change_bands(quotes: DataFrame, by: Sequence[str] = (),
+                 edges: Sequence[float] = CHANGE_BAND_EDGES) -> DataFrame:
+    """Quotes counted per direction and change band.
+
+    A band holds changes whose magnitude lies in ``(band_low, band_high]``;
+    the last band has no ``band_high``.  Unchanged quotes (``-0.0``
+    included) form the ``flat`` band ``[0, 0]``.  Only bands with quotes
+    appear.  One partial hash aggregate, so a hot date costs no more than
+    any other.
+    """
+    c = F.col("change_pct")
+    m = F.abs(c)
+    low = F.when(m <= edges[0], F.lit(0.0))
+    high = F.when(m <= edges[0], F.lit(float(edges[0])))
+    for lo, hi in zip(edges, edges[1:]):
+        low = low.when(m <= hi, F.lit(float(lo)))
+        high = high.when(m <= hi, F.lit(float(hi)))
+    flat = c == 0
+    direction = F.when(c > 0, "up").when(c < 0, "down").otherwise("flat")
+    banded = quotes.where(c.isNotNull()).select(
+        *by, direction.alias("direction"),
+        F.when(flat, F.lit(0.0)).otherwise(low.otherwise(F.lit(float(edges[-1])))).alias("band_low"),
+        F.when(flat, F.lit(0.0)).otherwise(high).alias("band_high"))
+    return banded.groupBy(*by, "direction", "band_low", "band_high").agg(
+        F.count(F.lit(1)).alias("quote_count"))
+
+
 def headline_metrics(report_dates: DataFrame, summary: DataFrame, valuation_dates: DataFrame,
                      figures: DataFrame) -> DataFrame:
     """Breadth, mean change and P/E figures per report date.

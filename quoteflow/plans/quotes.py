@@ -89,6 +89,12 @@ def daily_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.market_summary(quotes, ["snapshot_date"])
 
 
+def daily_change_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every landed date, quotes counted per direction and change band."""
+    quotes = clean.with_change(daily_clean_quotes(spark, data_dir))
+    return metrics.change_bands(quotes, ["snapshot_date"])
+
+
 def daily_top_gainers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return rankings.top_gainers(daily_clean_quotes(spark, data_dir), k, ["snapshot_date"])
 

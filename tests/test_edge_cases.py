@@ -157,3 +157,14 @@ def test_drawdown_carries_the_peak_across_years(spark):
         want = None if close is None or not peak else round((close - peak) / peak * 100, 2)
         assert got[(symbol, date)] == (peak, want), (symbol, date)
     assert got[("a", day("2024-01-02"))] == (120.0, -25.0)
+
+
+def test_change_bands_edges(spark):
+    from quoteflow.operators import metrics
+
+    changes = [1.0, 1.0000001, -7.0, 7.5, 0.0, -0.0, None, -0.5, 3.0]
+    df = spark.createDataFrame([(c,) for c in changes], "change_pct double")
+    got = {(r.direction, r.band_low, r.band_high): r.quote_count
+           for r in metrics.change_bands(df).collect()}
+    assert got == {("up", 0.0, 1.0): 1, ("up", 1.0, 3.0): 2, ("down", 5.0, 7.0): 1,
+                   ("up", 7.0, None): 1, ("flat", 0.0, 0.0): 2, ("down", 0.0, 1.0): 1}

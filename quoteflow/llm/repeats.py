@@ -25,7 +25,7 @@ from quoteflow.session import ensure_workers_import_package
 # Buckets of more different runs than this are not sorted in one task; their
 # windows are counted one by one by a distributed aggregate instead.
 BUCKET_RUNS = 20_000
-FILTER_BITS = 26
+FILTER_BITS = 25
 
 
 @dataclass(frozen=True)
@@ -90,23 +90,32 @@ def _buckets(search: Search):
     return run
 
 
-def _pack(search: Search, bitmap):
+def _runs(search: Search, bitmap, packed: bool):
+    """Runs of each text (``id, id_hash, text``) as rows, without or with their strings.
+
+    Without strings, those whose bucket is in the filter; with them, those
+    whose hash combined with that of the text's id is.
+    """
     def run(batch):
-        for row, data, offsets in tokens.slices(batch.column(1)):
+        for row, data, offsets in tokens.slices(batch.column(2)):
             items = search.items(data, offsets)
             hashes, starts, counts, buckets = search.runs(items)
-            known = in_filter(bitmap.value, buckets)
-            starts, counts, buckets = starts[known], counts[known], buckets[known]
             ends = starts + counts + search.window - 1
             owner = tokens.row_of(items.rows, starts)
-            texts = hashes.between(items.rows[:-1], items.rows[1:])
-            lengths = items.at[ends] - items.at[starts]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(owner + row)), pa.array(texts[owner].view(np.int64)),
-                pa.array(starts - items.rows[owner]), pa.array(counts), pa.array(buckets.view(np.int64)),
-                pa.array(hashes.between(starts, ends).view(np.int64)),
-                binary_rows(gather(items.data, items.at[starts], lengths), lengths)],
-                names=["id", "text_key", "start", "n", "bucket", "run", "packed"])
+            values = hashes.between(starts, ends)
+            ids = batch.column(1).to_numpy().view(np.uint64)[row:][owner]
+            wanted = in_filter(bitmap.value, values ^ ids if packed else buckets)
+            starts, ends, owner = starts[wanted], ends[wanted], owner[wanted]
+            columns = [batch.column(0).take(pa.array(owner + row)),
+                       pa.array(hashes.between(items.rows[:-1], items.rows[1:])[owner].view(np.int64)),
+                       pa.array(starts - items.rows[owner]), pa.array(counts[wanted]),
+                       pa.array(buckets[wanted].view(np.int64)), pa.array(values[wanted].view(np.int64))]
+            names = ["id", "text_key", "start", "n", "bucket", "run"]
+            if packed:
+                lengths = items.at[ends] - items.at[starts]
+                columns.append(binary_rows(gather(items.data, items.at[starts], lengths), lengths))
+                names.append("packed")
+            yield pa.RecordBatch.from_arrays(columns, names=names)
     return run
 
 
@@ -167,16 +176,23 @@ def repeated_spans(texts: DataFrame, search: Search, mark: Callable[[pa.Table],
     kind = texts.schema["id"].dataType.simpleString()
     seen = (map_batches(texts.select("text"), _buckets(search), "bucket bigint, n bigint")
             .groupBy("bucket").agg(F.sum("n").alias("n")).where("n > 1"))
+    hashed = texts.select("id", F.xxhash64("id").alias("id_hash"), "text")
+    columns = f"id {kind}, text_key bigint, start bigint, n bigint, bucket bigint, run bigint"
     bitmap = spark.sparkContext.broadcast(hash_filter(seen, "bucket", FILTER_BITS))
-    runs = saved(map_batches(texts, _pack(search, bitmap),
-                             f"id {kind}, text_key bigint, start bigint, n bigint, bucket bigint, run bigint,"
-                             " packed binary"))
+    runs = saved(map_batches(hashed, _runs(search, bitmap, packed=False), columns))
 
     position = F.struct("id", "text_key", "start")
-    different = saved(runs.groupBy("bucket", "run").agg(
-        F.min(position).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("packed").alias("packed")))
+    different = saved(runs.groupBy("bucket", "run").agg(F.min(position).alias("first"), F.count(F.lit(1)).alias("copies")))
     sizes = different.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    crowded = saved(different.join(sizes, "bucket").select("bucket", "run", "first", "packed", "size"))
+    compared = saved(different.join(sizes, "bucket").select("bucket", "run", "first", "size"))
+    # Only the first copy of each run that has others in its bucket is sent there.
+    places = compared.select(F.xxhash64("first.id").bitwiseXOR(F.col("run")).alias("place"))
+    bitmap = spark.sparkContext.broadcast(hash_filter(places, "place", FILTER_BITS))
+    strings = (map_batches(hashed, _runs(search, bitmap, packed=True), f"{columns}, packed binary")
+               .select("bucket", "run", position.alias("first"), "packed"))
+    crowded = saved(strings.alias("s").join(compared.alias("c"), F.expr(
+        "s.bucket = c.bucket AND s.run = c.run AND s.first <=> c.first")).select("c.*", "packed")
+        .dropDuplicates(["bucket", "run"]))
 
     def sort_buckets(batches):
         for table in whole_buckets(batches):
@@ -195,9 +211,9 @@ def repeated_spans(texts: DataFrame, search: Search, mark: Callable[[pa.Table],
     marks = (small.unionByName(large).groupBy("bucket", "run")
              .agg(F.collect_list(F.struct("from", "to")).alias("marks")))
 
-    places = runs.drop("packed").join(different.drop("packed"), ["bucket", "run"]).join(marks, ["bucket", "run"], "left")
+    found = runs.join(different, ["bucket", "run"]).join(marks, ["bucket", "run"], "left")
     entire = ~position.eqNullSafe(F.col("first")) if keep_first else F.col("copies") > 1
-    return (places.withColumn("marks", F.when(entire, F.array(F.struct(F.lit(0).cast("bigint").alias("from"), F.col("n").alias("to"))))
+    return (found.withColumn("marks", F.when(entire, F.array(F.struct(F.lit(0).cast("bigint").alias("from"), F.col("n").alias("to"))))
                               .otherwise(F.col("marks")))
             .select("id", "text_key", "start", F.explode("marks").alias("mark"))
             .select("id", "text_key", (F.col("start") + F.col("mark.from")).alias("begin"),

@@ -54,9 +54,9 @@ def hash_filter(df: DataFrame, column: str, bits: int = 23) -> np.ndarray:
     words = (df.where(F.col(column).isNotNull())
              .select(F.shiftright(place, 6).alias("word"),
                      F.expr(f"shiftleft(1L, cast({column} & 63 AS INT))").alias("bit"))
-             .groupBy("word").agg(F.bit_or("bit").alias("mask")).toPandas())
+             .groupBy("word").agg(F.bit_or("bit").alias("mask")).toArrow())
     out = np.zeros((1 << bits) // 64, np.int64)
-    out[words["word"].to_numpy(np.int64)] = words["mask"].to_numpy(np.int64)
+    out[words["word"].to_numpy()] = words["mask"].to_numpy()
     return out.view(np.uint64)
 
 

@@ -17,11 +17,11 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.llm import tokens
-from quoteflow.llm.tables import binary_rows, components, map_batches, saved
+from quoteflow.llm.tables import binary_rows, components, hash_filter, in_filter, map_batches, saved
 
 BANDS, ROWS_PER_BAND = 40, 5  # a pair at similarity 0.8 misses every band once in 7 million
 _FACTORS = np.random.default_rng(77).integers(1 << 20, 1 << 32, BANDS * ROWS_PER_BAND,
@@ -45,35 +45,39 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _describe(size: int):
+    nothing = np.zeros(BANDS * ROWS_PER_BAND, np.uint32)
+
     def run(batch):
-        counts, keys, signatures = [], [[], []], []
+        counts, keys, signatures = [], [[], []], [np.zeros((0, len(nothing)), np.uint32)]
         for shingles in _shingle_sets(batch.column(1), size):
             counts.append(len(shingles))
             for key, seed in zip(keys, (1, 2)):
                 key.append(int(tokens.mix(shingles * np.uint64(seed) ^ np.uint64(seed)).sum(dtype=np.uint64))
                            - (1 << 63) if len(shingles) else None)
-            signatures.append(_signature(shingles).tobytes() if len(shingles) else None)
+            signatures.append(_signature(shingles) if len(shingles) else nothing)
+        full = np.vstack(signatures)
+        buckets = np.zeros((len(full), BANDS), np.uint64)
+        for i in range(ROWS_PER_BAND):
+            buckets = tokens.mix(buckets ^ full[:, i * BANDS:(i + 1) * BANDS]) + np.arange(BANDS, dtype=np.uint64)
+        # Eight bits of each hash are enough to compare pairs; a chance match only delays the exact check.
+        short = (full >> np.uint32(12)).astype(np.uint8)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys[0], pa.int64()),
-             pa.array(keys[1], pa.int64()), pa.array(signatures, pa.binary())],
-            names=["id", "n", "set_a", "set_b", "signature"])
+            [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys[0], pa.int64()), pa.array(keys[1], pa.int64()),
+             binary_rows(short.ravel(), np.full(len(full), short.shape[1])),
+             binary_rows(buckets.ravel(), np.full(len(full), BANDS))],
+            names=["id", "n", "set_a", "set_b", "signature", "buckets"])
     return run
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    data, _ = tokens.text_bytes(column)
-    return data.view(np.uint32).reshape(len(column), -1)
+def _matrix(column: pa.Array, kind: type) -> np.ndarray:
+    return tokens.text_bytes(column)[0].view(kind).reshape(len(column), -1)
 
 
 def _bands(batch):
-    signatures = _matrix(batch.column(1))
-    keys = np.zeros((len(signatures), BANDS), np.uint64)
-    for i in range(ROWS_PER_BAND):
-        keys = tokens.mix(keys ^ signatures[:, i * BANDS:(i + 1) * BANDS]) + np.arange(BANDS, dtype=np.uint64)
-    yield pa.RecordBatch.from_arrays(
-        [batch.column(0).take(pa.array(np.repeat(np.arange(len(keys)), BANDS))),
-         batch.column(2).take(pa.array(np.repeat(np.arange(len(keys)), BANDS))),
-         pa.array(keys.view(np.int64).ravel())], names=["node", "n", "bucket"])
+    keys = _matrix(batch.column(2), np.int64)
+    owner = pa.array(np.repeat(np.arange(len(keys)), BANDS))
+    yield pa.RecordBatch.from_arrays([batch.column(0).take(owner), batch.column(1).take(owner), pa.array(keys.ravel())],
+                                     names=["node", "n", "bucket"])
 
 
 def least_matches(compared: int, threshold: float, miss: float) -> int:
@@ -95,7 +99,7 @@ def _prune(threshold: float, miss: float):
     steps = [(n, least_matches(n, threshold, miss)) for n in range(BANDS, BANDS * ROWS_PER_BAND + 1, BANDS)]
 
     def run(batch):
-        left, right = _matrix(batch.column(2)), _matrix(batch.column(3))
+        left, right = _matrix(batch.column(2), np.uint8), _matrix(batch.column(3), np.uint8)
         alive, matches = np.arange(len(left)), np.zeros(len(left), np.int64)
         for compared, least in steps:
             part = slice(compared - BANDS, compared)
@@ -105,9 +109,11 @@ def _prune(threshold: float, miss: float):
     return run
 
 
-def _sets(size: int):
+def _sets(size: int, bitmap: np.ndarray):
+    """Shingle sets of the rows (``id, id_hash, text``) whose id is in the filter."""
     def run(batch):
-        sets = list(_shingle_sets(batch.column(1), size))
+        batch = batch.filter(pa.array(in_filter(bitmap, batch.column(1).to_numpy().view(np.uint64))))
+        sets = list(_shingle_sets(batch.column(2), size))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), binary_rows(np.concatenate([np.zeros(0, np.uint64), *sets]),
                                           np.array([len(s) for s in sets], np.int64))],
@@ -115,6 +121,17 @@ def _sets(size: int):
     return run
 
 
+def _set_rows(size: int, bitmap: np.ndarray):
+    def run(batch):
+        batch = batch.filter(pa.array(in_filter(bitmap, batch.column(1).to_numpy().view(np.uint64))))
+        sets = list(_shingle_sets(batch.column(2), size))
+        owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets]).astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(pa.array(owner)),
+             pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64))], names=["node", "shingle"])
+    return run
+
+
 def _confirm(threshold: Fraction):
     def run(batch):
         keep = []
@@ -138,12 +155,41 @@ def _links(pairs, classes, texts, kind, size, threshold, miss) -> DataFrame:
     schema = f"a {kind}, b {kind}"
     likely = saved(map_batches(_with_both(pairs, classes, "signature"), _prune(threshold, miss), schema))
     nodes = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
-    sets = saved(map_batches(texts.join(nodes, "id", "left_semi").dropDuplicates(["id"]), _sets(size),
-                             f"node {kind}, shingles binary"))
+    bitmap = hash_filter(nodes.select(F.xxhash64("id").alias("id_hash")), "id_hash")
+    sets = saved(map_batches(texts.where("id IS NOT NULL").select("id", F.xxhash64("id").alias("id_hash"), "text"),
+                             _sets(size, bitmap), f"node {kind}, shingles binary").dropDuplicates(["node"]))
     return saved(map_batches(_with_both(likely, sets, "shingles"),
                              _confirm(Fraction(str(threshold))), schema))
 
 
+def _sharing_rare_shingles(nodes: DataFrame, texts: DataFrame, kind: str, size: int, threshold: float) -> DataFrame:
+    """Pairs (a, b) of ``nodes`` (``node, n, component``) in different components that may reach ``threshold``.
+
+    With shingles ordered from rare to common, the first one that two similar
+    sets share stands early enough in both to leave room for the overlap they
+    need.  Variants of one text that each changed a lot share only common
+    shingles, so they are told apart here without pairing them.
+    """
+    bitmap = hash_filter(nodes.select(F.xxhash64("node").alias("id_hash")), "id_hash")
+    hashed = texts.where("id IS NOT NULL").select("id", F.xxhash64("id").alias("id_hash"), "text")
+    rows = saved(map_batches(hashed, _set_rows(size, bitmap), f"node {kind}, shingle bigint").distinct()
+                 .join(nodes, "node"))
+    counts = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("shared_by"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("shared_by", "shingle"))
+    early = saved(rows.join(counts, "shingle").withColumn("place", place)
+                  .where(F.col("place") <= F.col("n") * (1 - threshold) + 1 + 1e-6).where("shared_by > 1"))
+    # Of two components that share a shingle, at least one is not the most frequent there.
+    most = (early.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("rows"))
+            .groupBy("shingle").agg(F.max_by("component", F.struct("rows", "component")).alias("most")))
+    left = early.join(most, "shingle").where("component != most").drop("most", "shared_by")
+    right = early.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "component", "place")))
+    overlap = f"{threshold / (1 + threshold)} * (n + other_n) - 1e-6"
+    return (left.join(right, "shingle").where("component != other_component")
+            .where(f"least(n - place, other_n - other_place) + 1 >= {overlap}")
+            .where(f"least(n, other_n) >= {threshold - 1e-9} * greatest(n, other_n)")
+            .select(F.col("node").alias("a"), F.col("other_node").alias("b")))
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 5, threshold: float = 0.8, miss: float = 1e-9) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of ``threshold`` or more.
@@ -159,12 +205,13 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     members = saved(map_batches(texts, _describe(shingle_words),
-                                f"id {kind}, n bigint, set_a bigint, set_b bigint, signature binary"))
+                                f"id {kind}, n bigint, set_a bigint, set_b bigint, signature binary,"
+                                " buckets binary"))
     classes = saved(members.where("set_a IS NOT NULL AND id IS NOT NULL").groupBy("set_a", "set_b")
-                    .agg(F.min("id").alias("node"), F.first("signature").alias("signature"),
-                         F.first("n").alias("n")))
+                    .agg(F.min("id").alias("node"), F.first("n").alias("n"),
+                         F.first("signature").alias("signature"), F.first("buckets").alias("buckets")))
 
-    bands = map_batches(classes.select("node", "signature", "n"), _bands, f"node {kind}, n bigint, bucket bigint")
+    bands = map_batches(classes.select("node", "n", "buckets"), _bands, f"node {kind}, n bigint, bucket bigint")
     crowds = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     crowded = saved(bands.join(crowds, "bucket"))
     central = crowded.groupBy("node").agg(F.sum("size").alias("centrality"))
@@ -180,17 +227,14 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     slack = threshold - 1e-9
     links = verified(crowded.where("node != leader").where(alike.format("n", "leader_n", slack))
                      .select(F.col("node").alias("a"), F.col("leader").alias("b")))
-    # Only classes that a common leader has not joined can still add a link that matters.
+    # Only classes that this has not joined yet can still add a link that matters.
     groups = components(links)
     placed = (crowded.join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     mixed = (placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .where("x != y").select("bucket"))
-    rest = saved(placed.join(mixed, "bucket").where("node != leader").select("bucket", "node", "n", "component"))
-    other = rest.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "component")))
-    more = verified(rest.join(other, "bucket").where("component < other_component")
-                    .where(alike.format("n", "other_n", slack))
-                    .select(F.col("node").alias("a"), F.col("other_node").alias("b")))
+    rest = saved(placed.join(mixed, "bucket").groupBy("node").agg(F.first("n").alias("n"), F.first("component").alias("component")))
+    more = verified(_sharing_rare_shingles(rest, texts, kind, shingle_words, threshold))
     groups = components(links.unionByName(more))
 
     labelled = (classes.select("set_a", "set_b", "node").join(groups, "node")

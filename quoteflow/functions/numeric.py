@@ -1,9 +1,10 @@
 """Number parsing and repeatable means.
 
 Vendor numbers arrive as text.  ``to_number`` is the single conversion rule
-used everywhere: trim spaces, convert to double, and treat anything that is
-not a number (``-``, ``--``, empty text, ``NaN``) as missing.  ``try_cast``
-keeps the rule independent of the session's ANSI setting.
+used everywhere: trim spaces, convert plain decimal or exponent notation to
+double, and treat anything else (``-``, empty text, ``NaN``, ``Infinity``,
+``5d``) as missing.  ``try_cast`` keeps the rule independent of the session's
+ANSI setting.
 
 Means are summed as decimals rather than doubles.  A double sum depends on
 the order in which partitions combine, so the same data could give answers
@@ -18,15 +19,29 @@ from pyspark.sql import functions as F
 # Decimal used to sum vendor values exactly: 16 integer and 8 fractional digits.
 SUM_DECIMAL = "decimal(24,8)"
 
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
 def to_number(c) -> Column:
-    """Vendor text to double; empty text, non-numbers and NaN become NULL."""
-    v = F.trim(_col(c)).try_cast("double")
-    return F.when(~F.isnan(v), v)
+    """Vendor text to double; whatever is not a finite number becomes NULL."""
+    text = F.trim(_col(c))
+    v = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(v) < float("inf"), v)
+
+
+def to_summable(c) -> Column:
+    """``c`` as the decimal it is summed as; a value too large for that is an error.
+
+    Leaving it out instead would count a value that is missing from the sum.
+    """
+    v = _col(c)
+    fitting = v.try_cast(SUM_DECIMAL)
+    too_large = F.raise_error(F.concat(F.lit("value too large to sum: "), v.cast("string")))
+    return F.when(v.isNull() | fitting.isNotNull(), fitting).otherwise(too_large.cast(SUM_DECIMAL))
 
 
 def exact_mean(c) -> Column:
@@ -36,7 +51,7 @@ def exact_mean(c) -> Column:
     NULL when there is no value.
     """
     v = _col(c)
-    return F.try_divide(F.sum(v.cast(SUM_DECIMAL)).cast("double"), F.count(v))
+    return F.try_divide(F.sum(to_summable(v)).cast("double"), F.count(v))
 
 
 def exact_mean_rounded(c, scale: int = 2) -> Column:
@@ -46,15 +61,10 @@ def exact_mean_rounded(c, scale: int = 2) -> Column:
     taken on the exact mean rather than on a binary approximation of it.
     """
     v = _col(c)
-    mean = F.try_divide(F.sum(v.cast(SUM_DECIMAL)), F.count(v).cast("decimal(20,0)"))
+    mean = F.try_divide(F.sum(to_summable(v)), F.count(v).cast("decimal(20,0)"))
     return F.round(mean, scale).cast("double")
 
 
-def round_half_up(c, scale: int = 2) -> Column:
-    """Round a double to ``scale`` places, half away from zero, as printed."""
-    return F.round(_col(c), scale)
-
-
 def day_return_pct(open_col="open", close_col="close") -> Column:
     """Same-day return in percent, ``(close - open) / open * 100`` to 2 places.
 

@@ -62,14 +62,15 @@ def pe_figures(yearly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     ``latest_pe`` is the mean of the greatest non-NULL year (NULL when that
     year has no value); the other three skip NULL means and count every year
-    group once, the NULL-year group included.  All rounded to 2 places.
+    group once, the NULL-year group included.  All are rounded to 2 places
+    from the same decimals, so the mean never leaves the range.
     """
-    v = F.col("avg_pe_val")
+    v = F.col("avg_pe_val").cast(MEAN_OF_MEANS_DECIMAL)
     return _group(yearly, by).agg(
-        F.round(F.max_by(v, F.col("year")), 2).alias("latest_pe"),
-        F.round(F.max(v), 2).alias("pe_max"),
-        F.round(F.min(v), 2).alias("pe_min"),
-        exact_mean_rounded(v.cast(MEAN_OF_MEANS_DECIMAL)).alias("pe_mean"),
+        F.round(F.max_by(v, F.col("year")), 2).cast("double").alias("latest_pe"),
+        F.round(F.max(v), 2).cast("double").alias("pe_max"),
+        F.round(F.min(v), 2).cast("double").alias("pe_min"),
+        exact_mean_rounded(v).alias("pe_mean"),
     )
 
 

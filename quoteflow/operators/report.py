@@ -28,14 +28,10 @@ DIGEST_TITLE = "今日A股市场概况（"
 BOARD_TITLES = {"gainers": "涨幅前{k}:", "losers": "跌幅前{k}:", "turnover": "成交额前{k}:"}
 DOCUMENT_TITLE = "# A股市场日报 ("
 
-SYSTEM_PROMPT = "你是一位资深的A股市场分析师，擅长从行情与估值数据中提炼清晰、克制的判断。"
+SYSTEM_PROMPT = "你以资深A股分析师的身份写作，读者是收盘后查看当天报告的投资者。"
 USER_PROMPT_HEAD = (
-    "请根据下面的当日A股数据，用中文写一份简洁的市场日报，篇幅300到500字，依次包括：\n"
-    "1. 市场概况：涨跌家数对比、平均涨跌幅和整体情绪；\n"
-    "2. 估值位置：当前市盈率在历史区间中的位置；\n"
-    "3. 热点方向：结合涨跌幅和成交额归纳资金关注的板块；\n"
-    "4. 风险提示：列出一到两点。\n"
-    "请给出判断，避免罗列数字。\n\n数据如下：\n"
+    "以下摘要来自一个交易日的收盘数据。请据此写一篇中文短报告，全文300至500字，"
+    "内容涵盖市场概况、估值位置、热门板块，以及一至两项风险。\n\n"
 )
 
 GenerateFn = Callable[[list, float, int], str]
@@ -200,8 +196,7 @@ def echo_generator() -> GenerateFn:
     """
     def fn(messages: list, temperature: float, max_tokens: int) -> str:
         user = next((m["content"] for m in messages if m["role"] == "user"), "")
-        marker = "数据如下：\n"
-        return user.split(marker, 1)[1] if marker in user else user
+        return user.removeprefix(USER_PROMPT_HEAD)
 
     return fn
 

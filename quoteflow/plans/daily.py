@@ -45,7 +45,7 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | Non
         prompts.select("report_date"), "report_date", "left_semi")
     stored, _ = materialize_counted(stored)
     fresh = report.generate(prompts.join(stored.select("report_date"), "report_date", "left_anti"),
-                            make_generator, model)
+                            make_generator, model).where(report.usable())
     docs = report.report_document(stored.select("report_date", "generated_at", "narrative")
                                   .unionByName(fresh.select("report_date", "generated_at",
                                                             "narrative")))

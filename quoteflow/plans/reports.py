@@ -187,7 +187,8 @@ def daily_report_job(spark: SparkSession, data_dir: str,
     if done is not None:
         prompts = prompts.join(broadcast_if_small(done), "report_date", "left_anti")
     drafts, _ = materialize_counted(
-        report.generate(prompts, make_generator, model, temperature, max_tokens))
+        report.generate(prompts, make_generator, model, temperature, max_tokens)
+        .where(report.usable()))  # a blank reply is not published, so the next run asks again
     sinks.write_documents(report.report_document(drafts), out_dir)
     return sinks.read_documents(spark, out_dir)
 
@@ -218,7 +219,7 @@ def report_backfill(spark: SparkSession, data_dir: str,
         batch = dates[start:start + dates_per_batch]
         chosen = digests.where(F.col("report_date").isin(batch))
         drafts = report.generate(report.build_prompts(chosen), make_generator, model,
-                                 temperature, max_tokens)
+                                 temperature, max_tokens).where(report.usable())
         sinks.write_documents(report.report_document(drafts), out_dir)
     if documents_done(spark, out_dir) is None:
         return spark.createDataFrame([], "report_date date, document string")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteflow.functions.numeric import SUM_DECIMAL
+from quoteflow.functions.numeric import to_summable
 from quoteflow.operators import clean, history, metrics, rankings
 from quoteflow.operators.landing import BAR_KEYS, QUOTE_KEYS, VALUATION_KEYS
 from quoteflow.schemas import BAR_COLUMNS, DEFAULT_MARKET, QUOTE_COLUMNS, VALUATION_COLUMNS
@@ -55,7 +55,7 @@ def _summary_merge(previous: DataFrame | None, landed: DataFrame) -> DataFrame:
         F.count(F.when(c > 0, 1)).alias("up_count"),
         F.count(F.when(c < 0, 1)).alias("down_count"),
         F.count(F.when(c == 0, 1)).alias("flat_count"),
-        F.sum(c.cast(SUM_DECIMAL)).cast("decimal(38,8)").alias("change_sum"),
+        F.sum(to_summable(c)).cast("decimal(38,8)").alias("change_sum"),
         F.count(c).alias("change_n"),
     )
     both = partial if previous is None else partial.unionByName(previous)
@@ -192,7 +192,7 @@ PE_SUM_DECIMAL = "decimal(34,8)"
 def _pe_year_merge(previous: DataFrame | None, landed: DataFrame) -> DataFrame:
     """Per (landing date, market, year) running exact P/E sums and counts."""
     pe = clean.valuation_year(typed_valuation(landed))
-    v = F.col("avg_pe").cast(SUM_DECIMAL)
+    v = to_summable("avg_pe")
     keys = ("snapshot_date", "market", "year")
     partial = pe.groupBy(*keys).agg(F.sum(v).cast(PE_SUM_DECIMAL).alias("pe_sum"),
                                     F.count(v).alias("pe_n"))

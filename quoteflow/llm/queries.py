@@ -79,8 +79,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
     plain = F.filter("spans", lambda s: ~s["disguised"])
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter(plain, lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}")
-              for kind in personal_data.KINDS]
+    of_kind = lambda kind: F.filter(plain, lambda s: s["kind"] == kind)
+    counts = [F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 

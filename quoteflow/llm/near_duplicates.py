@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.llm import tokens
-from quoteflow.llm.tables import binary_rows, components, hash_filter, in_filter, map_batches, saved
+from quoteflow.llm.tables import binary_rows, components, discard, hash_filter, in_filter, map_batches, saved
 
 BANDS, ROWS_PER_BAND = 40, 5  # a pair at similarity 0.8 misses every band once in 7 million
 _FACTORS = np.random.default_rng(77).integers(1 << 20, 1 << 32, BANDS * ROWS_PER_BAND,
@@ -158,8 +158,10 @@ def _links(pairs, classes, texts, kind, size, threshold, miss) -> DataFrame:
     bitmap = hash_filter(nodes.select(F.xxhash64("id").alias("id_hash")), "id_hash")
     sets = saved(map_batches(texts.where("id IS NOT NULL").select("id", F.xxhash64("id").alias("id_hash"), "text"),
                              _sets(size, bitmap), f"node {kind}, shingles binary").dropDuplicates(["node"]))
-    return saved(map_batches(_with_both(likely, sets, "shingles"),
-                             _confirm(Fraction(str(threshold))), schema))
+    links = saved(map_batches(_with_both(likely, sets, "shingles"),
+                              _confirm(Fraction(str(threshold))), schema))
+    discard(likely, sets)
+    return links
 
 
 def _sharing_rare_shingles(nodes: DataFrame, texts: DataFrame, kind: str, size: int, threshold: float) -> DataFrame:
@@ -184,10 +186,13 @@ def _sharing_rare_shingles(nodes: DataFrame, texts: DataFrame, kind: str, size:
     left = early.join(most, "shingle").where("component != most").drop("most", "shared_by")
     right = early.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "component", "place")))
     overlap = f"{threshold / (1 + threshold)} * (n + other_n) - 1e-6"
-    return (left.join(right, "shingle").where("component != other_component")
-            .where(f"least(n - place, other_n - other_place) + 1 >= {overlap}")
-            .where(f"least(n, other_n) >= {threshold - 1e-9} * greatest(n, other_n)")
-            .select(F.col("node").alias("a"), F.col("other_node").alias("b")))
+    pairs = saved(left.join(right, "shingle").where("component != other_component")
+                  .where(f"least(n - place, other_n - other_place) + 1 >= {overlap}")
+                  .where(f"least(n, other_n) >= {threshold - 1e-9} * greatest(n, other_n)")
+                  .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+                  .distinct())
+    discard(rows, early)
+    return pairs
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -204,12 +209,14 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    members = saved(map_batches(texts, _describe(shingle_words),
-                                f"id {kind}, n bigint, set_a bigint, set_b bigint, signature binary,"
-                                " buckets binary"))
-    classes = saved(members.where("set_a IS NOT NULL AND id IS NOT NULL").groupBy("set_a", "set_b")
+    described = saved(map_batches(texts, _describe(shingle_words),
+                                  f"id {kind}, n bigint, set_a bigint, set_b bigint, signature binary,"
+                                  " buckets binary"))
+    classes = saved(described.where("set_a IS NOT NULL AND id IS NOT NULL").groupBy("set_a", "set_b")
                     .agg(F.min("id").alias("node"), F.first("n").alias("n"),
                          F.first("signature").alias("signature"), F.first("buckets").alias("buckets")))
+    members = saved(described.select("id", "n", "set_a", "set_b"))
+    discard(described)
 
     bands = map_batches(classes.select("node", "n", "buckets"), _bands, f"node {kind}, n bigint, bucket bigint")
     crowds = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -217,7 +224,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     central = crowded.groupBy("node").agg(F.sum("size").alias("centrality"))
     leaders = (crowded.join(central, "node").groupBy("bucket")
                .agg(F.max_by("node", F.struct("centrality", "node")).alias("leader"), F.max_by("n", F.struct("centrality", "node")).alias("leader_n")))
-    crowded = saved(crowded.join(leaders, "bucket"))
+    led = saved(crowded.join(leaders, "bucket"))
+    discard(crowded)
     alike = "least({0}, {1}) >= {2} * greatest({0}, {1})"
 
     def verified(pairs):
@@ -225,23 +233,23 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         return _links(ordered, classes, texts, kind, shingle_words, threshold, miss)
 
     slack = threshold - 1e-9
-    links = verified(crowded.where("node != leader").where(alike.format("n", "leader_n", slack))
+    links = verified(led.where("node != leader").where(alike.format("n", "leader_n", slack))
                      .select(F.col("node").alias("a"), F.col("leader").alias("b")))
     # Only classes that this has not joined yet can still add a link that matters.
     groups = components(links)
-    placed = (crowded.join(groups, "node", "left")
+    placed = (led.join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     mixed = (placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .where("x != y").select("bucket"))
     rest = saved(placed.join(mixed, "bucket").groupBy("node").agg(F.first("n").alias("n"), F.first("component").alias("component")))
+    discard(led)
     more = verified(_sharing_rare_shingles(rest, texts, kind, shingle_words, threshold))
     groups = components(links.unionByName(more))
 
     labelled = (classes.select("set_a", "set_b", "node").join(groups, "node")
                 .select("set_a", "set_b", "component"))
     copies = classes.select("set_a", "set_b", "node")
-    return (members.select("id", "n", "set_a", "set_b")
-            .join(copies, ["set_a", "set_b"], "left").join(labelled, ["set_a", "set_b"], "left")
+    return (members.join(copies, ["set_a", "set_b"], "left").join(labelled, ["set_a", "set_b"], "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     F.when(F.col("id").isNotNull(), F.coalesce("component", "node", "id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.llm import tokens
-from quoteflow.llm.tables import binary_rows, hash_filter, in_filter, map_batches, saved
+from quoteflow.llm.tables import binary_rows, discard, hash_filter, in_filter, map_batches, saved
 from quoteflow.session import ensure_workers_import_package
 
 # Buckets of more different runs than this are not sorted in one task; their
@@ -193,6 +193,7 @@ def repeated_spans(texts: DataFrame, search: Search, mark: Callable[[pa.Table],
     crowded = saved(strings.alias("s").join(compared.alias("c"), F.expr(
         "s.bucket = c.bucket AND s.run = c.run AND s.first <=> c.first")).select("c.*", "packed")
         .dropDuplicates(["bucket", "run"]))
+    discard(compared)
 
     def sort_buckets(batches):
         for table in whole_buckets(batches):

@@ -4,6 +4,7 @@ intermediate tables, fixed-size hash filters and connected components."""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quoteflow.session import ensure_checkpoint_dir, ensure_workers_import_package
+from quoteflow.session import ensure_workers_import_package, shared_work_dir
+from quoteflow.sources.paths import remove_path
+
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
@@ -27,13 +31,23 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` written to the session's shared checkpoint folder and read from there.
+    """``df`` written to a new table in the session's shared folder and read from there.
 
     Steps that read it more than once, or after an executor was lost, do not
-    run the work behind it again.
+    run the work behind it again.  Parquet keeps the table small, and a small
+    table is read by few tasks whatever the number of shuffle partitions was.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = shared_work_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables made by :func:`saved` that no later step reads."""
+    for table in tables:
+        remove_path(table.sparkSession, _FOLDERS.pop(table))
 
 
 def binary_rows(data: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -84,13 +98,14 @@ def components(links: DataFrame) -> DataFrame:
                  .where("a > b").distinct())
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a")
-        seen = Observation()
+        seen, last = Observation(), edges
         edges = saved(
             small.select("a", F.col("m").alias("b"))
             .unionByName(small.where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b")))
             .distinct()
             .observe(seen, F.count(F.lit(1)).alias("n"),
                      F.coalesce(F.sum(F.xxhash64("a", "b").cast("decimal(20,0)")), F.lit(0)).alias("s")))
+        discard(last)
         now = (seen.get["n"], seen.get["s"])
         if now == before:
             break

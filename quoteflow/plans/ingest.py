@@ -6,9 +6,11 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from quoteflow.functions.dates import parse_obs_date
 from quoteflow.operators import history, landing, metrics
-from quoteflow.plans.index import landed_bars
+from quoteflow.operators.joins import broadcast_if_small
 from quoteflow.schemas import (
     BAR_COLUMNS,
     BAR_NUMERIC,
@@ -58,7 +60,8 @@ def land(incoming: DataFrame, landed_dir: str, keys: Sequence[str],
     """
     spark = incoming.sparkSession
     new = landing.landed(incoming, keys)
-    stored = sinks.stored_keys(spark, landed_dir, keys)
+    stored = sinks.stored_keys(spark, landed_dir,
+                               StructType([incoming.schema[k] for k in partition_by]))
     if stored is not None:
         new = landing.skip_landed(new, stored, keys)
     sinks.append_partitioned(new, landed_dir, partition_by)
@@ -66,7 +69,7 @@ def land(incoming: DataFrame, landed_dir: str, keys: Sequence[str],
 
 def _land_job(spark, incoming, landed_dir, keys, partition_by, columns) -> DataFrame:
     land(incoming, landed_dir, keys, partition_by)
-    return spark.read.parquet(landed_dir).select(*columns)
+    return sinks.read_partitioned(spark, landed_dir, incoming.schema).select(*columns)
 
 
 def land_quote_snapshots(spark: SparkSession, data_dir: str,
@@ -110,38 +113,46 @@ def land_all(spark: SparkSession, data_dir: str, warehouse_dir: str) -> str:
 
 # ------------------------------------------------------- history upserts
 
-def _latest_version(spark: SparkSession, table_dir: str):
-    """The stored history table and its newest version number, or (None, 0)."""
-    if not sinks.path_exists(spark, table_dir):
-        return None, 0
-    stored = spark.read.parquet(table_dir)
-    newest = stored.agg(F.max("version")).first()[0]
-    return stored, int(newest or 0)
+def _first_run(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return runs.groupBy(*keys).agg(F.min("run").alias("run"))
 
 
-def upsert_history(rows: DataFrame, table_dir: str, merge, columns: Sequence[str]) -> DataFrame:
-    """Merge ``rows`` into a versioned history table and return the new version.
+def upsert_history(incoming: DataFrame, table_dir: str, keys: Sequence[str], group: str,
+                   to_history, columns: Sequence[str]) -> DataFrame:
+    """Merge raw landing rows into a history table and return the table.
 
-    The table is partitioned by ``version``; each upsert appends version n+1
-    holding the merge of version n with the new rows, so a reader of version
-    n is never disturbed and a failed upsert leaves version n current.
-    Readers select the newest version with a filter on the partition column.
+    Only the first run of each landing key counts, whichever run is merged
+    first.  ``table_dir`` holds the landed rows and the history, both
+    partitioned by ``group`` and calendar year, and a list of merged runs.  A
+    merge adds the rows of runs not seen before and rebuilds just the years
+    and groups in which they, or a later run that they displace, have rows.
+    The list of runs is written last, so a merge that stopped is repeated whole.
     """
-    spark = rows.sparkSession
-    stored, version = _latest_version(spark, table_dir)
-    if stored is not None:
-        current = stored.where(F.col("version") == version).select(*rows.columns)
-        rows = rows.unionByName(current)
-    merged = merge(rows).withColumn("version", F.lit(version + 1))
-    merged.write.mode("append").partitionBy("version").parquet(table_dir)
-    return read_history(spark, table_dir).select(*columns)
-
-
-def read_history(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest version of a history table written by :func:`upsert_history`."""
-    stored = spark.read.parquet(table_dir)
-    newest = stored.agg(F.max("version")).scalar()
-    return stored.where(F.col("version") == newest)
+    spark, base, keys = incoming.sparkSession, table_dir.rstrip("/"), list(keys)
+    runs = incoming.groupBy(*keys, "run_id").agg(F.min("landed_at").alias("first_landed_at"))
+    offered = _first_run(runs.select(*keys, F.struct("first_landed_at", "run_id").alias("run")), keys)
+    merged = sinks.read_partitioned(spark, f"{base}/runs", offered.schema)
+    known = _first_run(merged, keys).withColumnRenamed("run", "known")
+    new = broadcast_if_small(offered.join(known, keys, "left")
+                             .where("known IS NULL OR run < known").drop("known"))
+
+    dated = incoming.withColumn("year", F.year(parse_obs_date("date"))).where("year IS NOT NULL")
+    new_rows = dated.join(new.select(*keys, "run.run_id"), [*keys, "run_id"], "left_semi")
+    sinks.append_partitioned(new_rows, f"{base}/landed", [group, "year"])
+
+    landed = sinks.read_partitioned(spark, f"{base}/landed", dated.schema)
+    touched = broadcast_if_small(landed.join(new, keys, "left_semi").select(group, "year").distinct())
+    counted = broadcast_if_small(_first_run(merged.unionByName(new), keys).select(*keys, "run.run_id"))
+    rows = (landed.join(touched, [group, "year"], "left_semi")
+            .join(counted, [*keys, "run_id"], "left_semi"))
+    rebuilt = to_history(rows)
+    date = rebuilt.columns[1]
+    # A row without a date stands for each rebuilt year, so a year left without rows is replaced too.
+    rebuilt = rebuilt.withColumn("year", F.year(date)).unionByName(touched, allowMissingColumns=True)
+    sinks.overwrite_partitions(rebuilt, f"{base}/history", [group, "year"])
+    new.write.mode("append").parquet(f"{base}/runs")
+    stored = sinks.read_partitioned(spark, f"{base}/history", rebuilt.schema)
+    return stored.where(F.col(date).isNotNull()).select(*columns)
 
 
 BAR_HISTORY_COLUMNS = ("symbol", "bar_date", *history.BAR_VALUES, "snapshot_date")
@@ -150,20 +161,21 @@ VALUATION_HISTORY_COLUMNS = ("market", "obs_date", "index_val", "avg_pe", "snaps
 
 def upsert_index_bar_history(spark: SparkSession, data_dir: str,
                              table_dir: str | None = None) -> DataFrame:
-    """Merge all landed bars into the history keyed by (symbol, bar_date)."""
-    table_dir = table_dir or shared_work_dir(spark, "bar-history")
-    rows = history.bar_history_rows(landed_bars(spark, data_dir))
-    return upsert_history(rows, table_dir, history.merge_bar_history, BAR_HISTORY_COLUMNS)
+    """Merge all bar landings into the history keyed by (symbol, bar_date)."""
+    return upsert_history(
+        read_bars(spark, data_dir), table_dir or shared_work_dir(spark, "bar-history"),
+        landing.BAR_KEYS, "symbol",
+        lambda rows: history.merge_bar_history(history.bar_history_rows(rows)), BAR_HISTORY_COLUMNS)
 
 
 def upsert_valuation_history(spark: SparkSession, data_dir: str,
                              table_dir: str | None = None) -> DataFrame:
-    """Merge all landed valuation into the history keyed by (market, obs_date)."""
-    table_dir = table_dir or shared_work_dir(spark, "valuation-history")
-    pe = landing.landed(read_valuation(spark, data_dir), landing.VALUATION_KEYS)
-    rows = history.valuation_history_rows(pe)
-    return upsert_history(rows, table_dir, history.merge_valuation_history,
-                          VALUATION_HISTORY_COLUMNS)
+    """Merge all valuation landings into the history keyed by (market, obs_date)."""
+    return upsert_history(
+        read_valuation(spark, data_dir), table_dir or shared_work_dir(spark, "valuation-history"),
+        landing.VALUATION_KEYS, "market",
+        lambda rows: history.merge_valuation_history(history.valuation_history_rows(rows)),
+        VALUATION_HISTORY_COLUMNS)
 
 
 # ---------------------------------------------------------------- audits

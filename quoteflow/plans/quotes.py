@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.operators import clean, history, landing, metrics, rankings
 from quoteflow.schemas import QUOTE_COLUMNS
+from quoteflow.session import shared_work_dir
 from quoteflow.sources.tables import read_quotes
 
 
@@ -128,9 +129,16 @@ def pooled_top_gainers(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 # ------------------------------------------------------------ data quality
 
-def quarantine_bad_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed quote rows unusable for analysis, each with its first failing reason."""
-    return clean.quarantine_quotes(landed_quotes(spark, data_dir))
+def quarantine_bad_quotes(spark: SparkSession, data_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Write landed quote rows unusable for analysis to their own table and return it.
+
+    Each row has its first failing reason.  An earlier table in ``out_dir`` is replaced.
+    """
+    out_dir = out_dir or shared_work_dir(spark, "quarantined-quotes")
+    bad = clean.quarantine_quotes(landed_quotes(spark, data_dir))
+    bad.write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def approx_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

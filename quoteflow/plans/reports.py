@@ -6,6 +6,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from quoteflow.operators import clean, landing, metrics, rankings, report
 from quoteflow.operators.joins import asof_dates, broadcast_if_small, materialize_counted
@@ -168,7 +169,7 @@ def pending_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_done(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """Report dates that already have a document under ``out_dir``, or None."""
-    return sinks.stored_keys(spark, out_dir, ["report_date"], fmt="text")
+    return sinks.stored_keys(spark, out_dir, StructType([StructField("report_date", DateType())]))
 
 
 def daily_report_job(spark: SparkSession, data_dir: str,

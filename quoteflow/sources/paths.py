@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists."""
@@ -17,3 +22,16 @@ def remove_path(spark: SparkSession, path: str) -> bool:
     sc = spark.sparkContext
     hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(sc._jsc.hadoopConfiguration()).delete(hpath, True))
+
+
+def partition_values(spark: SparkSession, path: str, keys: Sequence[str]) -> list[tuple]:
+    """Values of the partition columns ``keys`` as text, read from folder names alone."""
+    sc = spark.sparkContext
+    pattern = sc._jvm.org.apache.hadoop.fs.Path(path, "/".join(f"{k}=*" for k in keys))
+    found = pattern.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    out = []
+    for status in found:
+        folders = status.getPath().toString().rstrip("/").split("/")[-len(keys):]
+        values = [unquote(folder.split("=", 1)[1]) for folder in folders]
+        out.append(tuple(None if v == NULL_PARTITION else v for v in values))
+    return out

@@ -20,6 +20,7 @@ from quoteflow.schemas import (
 )
 from quoteflow.session import shared_work_dir
 from quoteflow.sources import sinks
+from quoteflow.sources.csv_landings import read_fetched_files
 from quoteflow.sources.tables import (
     read_bars,
     read_quotes,
@@ -111,6 +112,24 @@ def land_all(spark: SparkSession, data_dir: str, warehouse_dir: str) -> str:
     return base
 
 
+def land_raw_files(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Land raw CSV files of all three datasets as a warehouse folder; return the landed quotes.
+
+    ``raw_dir`` holds the folders ``spot_quotes``, ``index_bars`` and
+    ``market_valuation``, laid out as :func:`read_fetched_files` describes.
+    Bars may be absent.  Landing the same files again changes nothing.
+    """
+    raw, base = raw_dir.rstrip("/"), (warehouse_dir or shared_work_dir(spark, "warehouse")).rstrip("/")
+    fetched = read_fetched_files(spark, f"{raw}/spot_quotes", QUOTE_COLUMNS)
+    valuation = read_fetched_files(spark, f"{raw}/market_valuation", VALUATION_COLUMNS, ["market"])
+    bars = read_fetched_files(spark, f"{raw}/index_bars", BAR_COLUMNS, ["symbol"], required=False)
+    land(fetched, f"{base}/spot_quotes", landing.QUOTE_KEYS, ["snapshot_date"])
+    land(bars, f"{base}/index_bars", landing.BAR_KEYS, ["snapshot_date", "symbol"])
+    land(valuation, f"{base}/market_valuation", landing.VALUATION_KEYS, ["snapshot_date"])
+    return sinks.read_partitioned(spark, f"{base}/spot_quotes", fetched.schema).select(
+        "snapshot_date", "run_id", "landed_at", *QUOTE_COLUMNS)
+
+
 # ------------------------------------------------------- history upserts
 
 def _first_run(runs: DataFrame, keys: Sequence[str]) -> DataFrame:

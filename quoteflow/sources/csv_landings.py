@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quoteflow.functions.numeric import to_number
 from quoteflow.schemas import (
@@ -20,12 +21,14 @@ from quoteflow.schemas import (
     VALUATION_COLUMNS,
     text_schema,
 )
-from quoteflow.sources.paths import path_exists
+from quoteflow.sources.paths import partition_values, path_exists
 from quoteflow.sources.tables import MissingSourceError
 
 # pandas-style CSV: quotes doubled inside quoted fields.
 CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "FAILFAST",
-                    "encoding": "UTF-8", "pathGlobFilter": "*.csv"}
+                    "encoding": "UTF-8", "pathGlobFilter": "*.csv", "multiLine": "true",
+                    # Every column is parsed, so a row of another width fails whatever is selected.
+                    "columnPruning": "false"}
 
 FILE_DATE = r"(\d{8})\.csv$"
 
@@ -69,3 +72,26 @@ def read_valuation_files(spark: SparkSession, path: str) -> DataFrame:
     pe = read_landing_files(spark, path, VALUATION_COLUMNS, required=True)
     return pe.select("snapshot_date", "date", to_number("index_val").alias("index_val"),
                      to_number("avg_pe").alias("avg_pe"))
+
+
+def read_fetched_files(spark: SparkSession, path: str, names, keys=(), required: bool = True) -> DataFrame:
+    """Raw CSV files of several runs with the columns of a warehouse table.
+
+    Folder names tell what each file is:
+    ``snapshot_date=<date>/run_id=<number>/landed_at=<time>/``, then one level
+    for each of ``keys`` (``symbol=...`` or ``market=...``).  Vendor columns
+    bind by position and stay text; an empty field is NULL.
+    """
+    folders = text_schema(["snapshot_date", "run_id", "landed_at", *keys])
+    schema = StructType([*text_schema(names), *folders])
+    raw = None
+    if path_exists(spark, path):
+        raw = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    if raw is None or not partition_values(spark, path, folders.names):
+        if required:
+            raise MissingSourceError(f"no CSV landing under {path}")
+        raw = spark.createDataFrame([], schema)
+    arrived = F.col("landed_at").cast("timestamp_ntz")
+    return raw.select(F.col("snapshot_date").cast("date").alias("snapshot_date"),
+                      F.col("run_id").cast("bigint").alias("run_id"),
+                      arrived.alias("fetched_at"), arrived.alias("landed_at"), *keys, *names)

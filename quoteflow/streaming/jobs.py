@@ -16,11 +16,18 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from quoteflow.functions.numeric import to_summable
 from quoteflow.operators import clean, history, metrics, rankings
 from quoteflow.operators.landing import BAR_KEYS, QUOTE_KEYS, VALUATION_KEYS
-from quoteflow.schemas import BAR_COLUMNS, DEFAULT_MARKET, QUOTE_COLUMNS, VALUATION_COLUMNS
+from quoteflow.schemas import (
+    BAR_COLUMNS,
+    DEFAULT_MARKET,
+    QUOTE_COLUMNS,
+    VALUATION_COLUMNS,
+    text_schema,
+)
 from quoteflow.sources.paths import path_exists
 from quoteflow.sources.tables import typed_valuation
 from quoteflow.streaming.landing import (
@@ -113,14 +120,18 @@ def daily_top_gainers(stream: DataFrame, out_dir: str, checkpoint_dir: str,
     return start(stream, quote_stream(out_dir, land=False, top_k=k), checkpoint_dir)
 
 
+def _landed_schema(text_columns) -> StructType:
+    keys = StructType().add("snapshot_date", "date").add("run_id", "long")
+    return StructType([*keys, *text_schema(text_columns)])
+
+
 def read_landed_quotes(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_appended(spark, _dirs(out_dir)["landed"]).select(
-        "snapshot_date", "run_id", *QUOTE_COLUMNS)
+    return read_appended(spark, _dirs(out_dir)["landed"], _landed_schema(QUOTE_COLUMNS))
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_appended(spark, _dirs(out_dir)["quarantine"]).select(
-        "snapshot_date", "run_id", "code", "name", "price", "change_pct", "reason")
+    return read_appended(spark, _dirs(out_dir)["quarantine"], _landed_schema(
+        ["code", "name", "price", "change_pct", "reason"]))
 
 
 def _summary_state(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -171,8 +182,8 @@ def upsert_index_bars(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> S
 
 
 def read_landed_bars(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_appended(spark, _dirs(out_dir)["landed"]).select(
-        "snapshot_date", "symbol", "run_id", *BAR_COLUMNS)
+    return read_appended(spark, _dirs(out_dir)["landed"], _landed_schema(
+        ["symbol", *BAR_COLUMNS])).select("snapshot_date", "symbol", "run_id", *BAR_COLUMNS)
 
 
 def read_bar_history(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -222,7 +233,7 @@ def track_valuation(stream: DataFrame, out_dir: str, checkpoint_dir: str,
 
 def _landed_dates(spark: SparkSession, out_dir: str) -> DataFrame | None:
     path = _dirs(out_dir)["owners"]
-    return read_appended(spark, path).select("snapshot_date") if path_exists(spark, path) else None
+    return spark.read.parquet(path).select("snapshot_date") if path_exists(spark, path) else None
 
 
 def read_report_metrics(spark: SparkSession, quotes_dir: str, valuation_dir: str,

@@ -27,9 +27,11 @@ from typing import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from quoteflow.operators.joins import broadcast_if_small
 from quoteflow.sources.paths import path_exists, remove_path
+from quoteflow.sources.sinks import read_partitioned
 
 BATCH = "batch_id"
 
@@ -42,7 +44,14 @@ def read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | No
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as batch ``batch_id`` of a table, replacing only that batch's partitions."""
+    """Write ``df`` as batch ``batch_id`` of a table, replacing only that batch's partitions.
+
+    Without ``partition_by`` a batch without rows still leaves a file that holds
+    the columns, so later batches and readers find an empty table.
+    """
+    if not partition_by:
+        df.hint("rebalance").write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
+        return
     (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
        .hint("rebalance", *partition_by)
        .write.mode("overwrite")
@@ -51,10 +60,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
        .parquet(path))
 
 
-def read_appended(spark: SparkSession, path: str) -> DataFrame:
-    """Every batch of an append-style output, without the batch column."""
-    df = spark.read.parquet(path)
-    return df.drop(BATCH)
+def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Every batch of an append-style output under its declared columns; empty before the first row."""
+    return read_partitioned(spark, path, schema).select(*schema.names)
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:

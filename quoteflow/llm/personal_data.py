@@ -82,14 +82,17 @@ _DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "
 # Cyrillic and Greek letters that look like the Latin ones below them.
 _LOOKALIKES = dict(zip("асеорхуіјѕԁһԛԝАВЕКМНОРСТХУІЈЅοαερν",
                        "aceopxyijsdhqwABEKMHOPCTXYIJSoaepv"))
-_WORD = "|".join(_DIGIT_WORDS)
+# Without (?a:) the pattern would take letters such as the long s for their ASCII forms.
+_WORD = f"(?a:{'|'.join(_DIGIT_WORDS)})"
 _REWRITES = re.compile(
     r"(?P<at>\s*[(\[{<]\s*at\s*[)\]}>]\s*|(?<=\w)\s+at\s+(?=[\w-]+\s*(?:[(\[{<]\s*dot\s*[)\]}>]|\sdot\s)))"
     r"|(?P<dot>\s*[(\[{<]\s*dot\s*[)\]}>]\s*|(?<=\w)\s+dot\s+(?=\w))"
     rf"|(?P<digit>\b(?:{_WORD})\b(?:[\s-]+(?=(?:{_WORD})\b))?)"
     rf"|(?P<wide>[！-～])|(?P<alike>[{''.join(_LOOKALIKES)}])", re.IGNORECASE)
 _DOT = re.compile(r"\bdot\b")
-_SPELLED = re.compile(rf"\b(?:{_WORD})[\s-]+(?:{_WORD})\b")
+_AT = re.compile(r"[(\[{<]\s*at\s*[)\]}>]")
+# A spelled digit counts only beside another digit, with nothing but what numbers may hold between them.
+_SPELLED = re.compile(rf"[0-9][\s().-]*\b{_WORD}\b|\b{_WORD}\b[\s().-]*(?:[0-9]|{_WORD}\b)")
 _UNUSUAL = re.compile(rf"[！-～{''.join(_LOOKALIKES)}]")
 
 
@@ -120,14 +123,15 @@ def normalised(text: str) -> tuple[str, list[int], list[int]]:
 
 
 def _maybe_disguised(text: str) -> bool:
+    """Whether rewriting ``text`` could bring out an identifier."""
     if not text.isascii() and _UNUSUAL.search(text):
         return True
     lower = text.lower()
     if "dot" in lower and _DOT.search(lower):
         return True
-    if any(f"{b}at" in lower or f"{b} at" in lower for b in "([{<"):
+    if _AT.search(lower):
         return True
-    return sum(word in lower for word in _DIGIT_WORDS) > 0 and bool(_SPELLED.search(lower))
+    return any(word in lower for word in _DIGIT_WORDS) and bool(_SPELLED.search(lower))
 
 
 def personal_spans(text: str) -> list[Span]:

@@ -41,7 +41,10 @@ def test_luhn():
     ("jаne@exаmple.com", "jаne@exаmple.com", "email"),
     ("on １９２.168.0.1 it", "１９２.168.0.1", "ip"),
     ("call +one two three four five six seven eight nine zero one ok",
-     "+one two three four five six seven eight nine zero one", "phone")])
+     "+one two three four five six seven eight nine zero one", "phone"),
+    ("call +1 202 555 01 four 3 ok", "+1 202 555 01 four 3", "phone"),
+    ("on 10.20.30.four it", "10.20.30.four", "ip"),
+    ("write jane [  at  ] example.com now", "jane [  at  ] example.com", "email")])
 def test_disguised_identifiers_keep_their_place(text, piece, kind):
     (span,) = personal_spans(text)
     assert (text[span.start:span.end], span.kind, span.disguised) == (piece, kind, True)
@@ -53,6 +56,10 @@ def test_ordinary_text_is_left_alone():
         assert personal_spans(text) == [] and masked(text) == text
 
 
+def test_letters_like_those_of_digit_words():
+    assert personal_spans("ſix 5 and one 2, nıne [at] home") == []
+
+
 def test_null_and_empty_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "a@b.cd")], "doc_id long, text string")
     assert sorted(len(r.spans) for r in find_personal_data(docs).collect()) == [0, 0, 1]

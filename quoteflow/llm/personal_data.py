@@ -135,7 +135,10 @@ def _maybe_disguised(text: str) -> bool:
 
 
 def personal_spans(text: str) -> list[Span]:
-    """All identifiers: the plain ones, and disguised ones that touch none of them."""
+    """All identifiers: the plain ones, and disguised ones that are not part of a plain one of their kind.
+
+    A partly disguised identifier may thus overlap the plain span of its other part.
+    """
     plain = plain_spans(text)
     if not _maybe_disguised(text):
         return plain
@@ -146,7 +149,7 @@ def personal_spans(text: str) -> list[Span]:
         while text[end - 1].isspace():
             end -= 1
         if text[begin:end] != rewritten[span.start:span.end] and not any(
-                p.start < end and begin < p.end for p in plain):
+                p.kind == span.kind and p.start <= begin and end <= p.end for p in plain):
             extra.append(Span(begin, end, span.kind, True))
     return sorted([*plain, *extra], key=lambda s: (s.start, KINDS.index(s.kind)))
 
@@ -156,8 +159,8 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
 
     ``spans`` is an array of ``start, end, kind, disguised`` in code points,
     by start and then by kind (email, ip, card, phone); it is empty for null
-    and empty texts.  Spans of different kinds may overlap.  Repeated rows get
-    equal results; other columns are ignored.
+    and empty texts.  Spans may overlap.  Repeated rows get equal results;
+    other columns are ignored.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()

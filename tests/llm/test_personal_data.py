@@ -51,6 +51,14 @@ def test_disguised_identifiers_keep_their_place(text, piece, kind):
     assert masked(text) == text.replace(piece, f"[{kind.upper()}]")
 
 
+@pytest.mark.parametrize("text, spans, left", [
+    ("call +44 20 7946 09 five eight ok", [(5, 19, "phone", False), (5, 30, "phone", True)], "call [PHONE] ok"),
+    ("as root [at] 10.0.0.1 ok", [(3, 21, "email", True), (13, 21, "ip", False)], "as [EMAIL] ok"),
+    ("to five@example.com, 5 five", [(3, 19, "email", False)], "to [EMAIL], 5 five")])
+def test_partly_disguised_identifiers_are_found_whole(text, spans, left):
+    assert personal_spans(text) == spans and masked(text) == left
+
+
 def test_ordinary_text_is_left_alone():
     for text in ("look at example.com", "one two three", "a dot is small", "at 5.30 or 12.1.3"):
         assert personal_spans(text) == [] and masked(text) == text

@@ -9,7 +9,8 @@ word is a fixed number, so scoring only adds up table rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ BUCKETS = 1 << 15  # for words, and as many again for word beginnings
 PREFIX_BYTES = 4
 WIDTHS = (1, 2, 3)
 FILTERS, DIMENSIONS = 8, 12
+STEPS = 1 << 12  # of the score, in which thresholds are set
 _PAD = 2 * BUCKETS  # follows each text, so that every word starts a full window
 
 
@@ -115,19 +117,21 @@ def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 6, batch: i
 
 
 def _featurise(batch):
-    for row, data, offsets in tokens.slices(batch.column(2)):
+    for row, data, offsets in tokens.slices(batch.column(3)):
         words, rows = features(data, offsets)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(i).slice(row, len(rows) - 1) for i in (0, 1)]
-            + [binary_rows(words.ravel(), 2 * np.diff(rows))], names=["label", "language", "words"])
+            [batch.column(i).slice(row, len(rows) - 1) for i in range(3)]
+            + [binary_rows(words.ravel(), 2 * np.diff(rows))], names=["id", "label", "language", "words"])
 
 
-def _threshold(scores: np.ndarray, labels: np.ndarray, least_precision: float) -> float:
-    """The lowest score from which on at least that share of texts is labelled."""
-    order = np.argsort(-scores)
-    precise = np.cumsum(labels[order]) / np.arange(1, len(order) + 1) >= least_precision
-    last = np.flatnonzero(precise & (np.append(scores[order][1:], -1) < scores[order]))
-    return float(scores[order][last[-1]]) if len(last) else 1.0
+def _threshold(counts: np.ndarray, least_precision: float) -> float:
+    """The lowest score from which on at least that share of texts is labelled.
+
+    ``counts`` holds the texts labelled 0 and those labelled 1 by step of their score.
+    """
+    above = counts[:, ::-1].cumsum(axis=1)[:, ::-1]
+    precise = np.flatnonzero(counts.any(axis=0) & (above[1] >= least_precision * above.sum(axis=0)))
+    return float(precise[0]) / STEPS if len(precise) else 1.0
 
 
 @dataclass(frozen=True)
@@ -137,43 +141,79 @@ class ToxicityModel:
     thresholds: dict[str, float]  # by language; other languages take that of ""
 
 
+def _texts(documents: DataFrame, id_col: str, text_col: str, lang_col: str | None) -> DataFrame:
+    language = F.col(lang_col).cast("string") if lang_col else F.lit(None).cast("string")
+    return documents.select(F.col(id_col).alias("id"), language.alias("language"), F.col(text_col).alias("text"))
+
+
+def _scored(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``id, language, score`` of every text."""
+    kind = texts.schema["id"].dataType.simpleString()
+    shared = texts.sparkSession.sparkContext.broadcast(
+        (model.classifier, model.classifier.table() if model.classifier else None))
+    base_rate = model.base_rate
+
+    def run(batch):
+        classifier, table = shared.value
+        for row, data, offsets in tokens.slices(batch.column(2)):
+            words, rows = features(data, offsets)
+            scores = classifier.scores(table, words, rows) if classifier else np.full(len(rows) - 1, base_rate)
+            yield pa.RecordBatch.from_arrays([batch.column(i).slice(row, len(scores)) for i in (0, 1)]
+                                             + [pa.array(scores.astype(float))], names=["id", "language", "score"])
+
+    return map_batches(texts, run, f"id {kind}, language string, score double")
+
+
+def _thresholds(scored: DataFrame, known: DataFrame, fitted: Counter, least_precision: float) -> dict[str, float]:
+    """Thresholds by language from all ``known`` labels, which leave out the ``fitted`` texts.
+
+    Texts are counted as if the fitted ones, known by language and label, had
+    scores like the others: without them labels would not have their true shares.
+    """
+    step = F.least(F.floor(F.col("score") * STEPS), F.lit(STEPS - 1)).cast("int")
+    counts: dict[str, np.ndarray] = {}
+    # Scores are joined, not texts.
+    for r in scored.join(known, "id").groupBy("language", "label", step.alias("step")).count().collect():
+        counts.setdefault(r["language"] or "", np.zeros((2, STEPS)))[r["label"], r["step"]] += r["count"]
+    for name, own in counts.items():
+        own *= 1 + np.array([[fitted[name, label]] for label in (0, 1)]) / np.maximum(own.sum(axis=1, keepdims=True), 1)
+    out = {name: _threshold(own, least_precision) for name, own in counts.items() if name and own[1].any()}
+    return out | ({"": _threshold(sum(counts.values()), least_precision)} if counts else {})
+
+
 def fit(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         label_col: str = "toxic", lang_col: str | None = "lang", per_label: int = 1500,
         least_precision: float = 0.9) -> ToxicityModel:
     """Train on labelled documents and calibrate one threshold per language.
 
     At most ``per_label`` documents labelled 1 and twice as many labelled 0,
-    drawn by a hash of their id, reach the driver, as word features.  A fifth
-    of them is kept out of training to set, for each language, the lowest
-    threshold that keeps ``least_precision``.  Rows with a null id or label are
-    not used.  With fewer than two labels present every score is the base rate.
+    drawn by a hash of their id, reach the driver, as word features.  The
+    classifier is trained on four fifths of them.  All other labelled documents
+    are scored to set, for each language, the lowest threshold that keeps
+    ``least_precision``.  Rows with a null id or label are not used.  With fewer
+    than two labels present every score is the base rate.
     """
     rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
     known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-             .where("id IS NOT NULL AND label IN (0, 1)").withColumn("rank", rank)
-             .where(F.col("rank") <= per_label * (2 - F.col("label"))).drop("rank"))
-    language = F.col(lang_col).cast("string") if lang_col else F.lit(None).cast("string")
-    texts = documents.select(F.col(id_col).alias("id"), language.alias("language"), F.col(text_col).alias("text"))
+             .where("id IS NOT NULL AND label IN (0, 1)"))
+    drawn = known.withColumn("rank", rank).where(F.col("rank") <= per_label * (2 - F.col("label"))).drop("rank")
+    texts = _texts(documents, id_col, text_col, lang_col)
     # At most 3 * per_label rows, so safe to send to every executor.
-    sample = (map_batches(texts.join(F.broadcast(known), "id").select("label", "language", "text"), _featurise,
-                          "label int, language string, words binary").collect())
-    sample.sort(key=lambda r: (bytes(r.words), r.label))
+    chosen = texts.join(F.broadcast(drawn), "id").select("id", "label", "language", "text")
+    kind = chosen.schema["id"].dataType.simpleString()
+    sample = map_batches(chosen, _featurise, f"id {kind}, label int, language string, words binary").collect()
+    sample.sort(key=lambda r: (bytes(r.words), r.label, str(r.id)))
     labels_ = np.array([r.label for r in sample], float)
     if len(set(labels_.tolist())) < 2:
         return ToxicityModel(None, float(labels_.mean()) if len(labels_) else 0.0, {})
     words = [np.frombuffer(r.words, np.int32).reshape(-1, 2) for r in sample]
     order = np.random.default_rng(11).permutation(len(words))
-    fitted, kept_out = order[len(order) // 5:], order[:len(order) // 5]
-    classifier = train([words[i] for i in fitted], labels_[fitted])
-    table = classifier.table()
-    scores = np.array([classifier.scores(table, words[i], np.array([0, len(words[i])]))[0] for i in kept_out])
-    spoken = np.array([sample[i].language or "" for i in kept_out])
-    thresholds = {"": _threshold(scores, labels_[kept_out], least_precision)} if len(kept_out) else {}
-    for name in set(spoken.tolist()) - {""}:
-        own = spoken == name
-        if labels_[kept_out][own].any():
-            thresholds[name] = _threshold(scores[own], labels_[kept_out][own], least_precision)
-    return ToxicityModel(classifier, float(labels_.mean()), thresholds)
+    fitted = order[len(order) // 5:]
+    model = ToxicityModel(train([words[i] for i in fitted], labels_[fitted]), float(labels_.mean()), {})
+    seen = documents.sparkSession.createDataFrame([(sample[i].id,) for i in fitted], f"id {kind}")
+    others = known.join(F.broadcast(seen), "id", "left_anti")
+    by_label = Counter((sample[i].language or "", sample[i].label) for i in fitted)
+    return replace(model, thresholds=_thresholds(_scored(texts, model), others, by_label, least_precision))
 
 
 def score(documents: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text",
@@ -185,24 +225,9 @@ def score(documents: DataFrame, model: ToxicityModel, id_col: str = "doc_id", te
     the score of a text in which no filter responds.  Repeated rows get equal
     results; other columns are ignored.
     """
-    language = F.col(lang_col).cast("string") if lang_col else F.lit(None).cast("string")
-    texts = documents.select(F.col(id_col).alias("id"), language.alias("language"), F.col(text_col).alias("text"))
-    kind = texts.schema["id"].dataType.simpleString()
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (model.classifier, model.classifier.table() if model.classifier else None))
-
-    def run(batch):
-        classifier, table = shared.value
-        for row, data, offsets in tokens.slices(batch.column(2)):
-            words, rows = features(data, offsets)
-            scores = (classifier.scores(table, words, rows) if classifier
-                      else np.full(len(rows) - 1, model.base_rate))
-            yield pa.RecordBatch.from_arrays([batch.column(i).slice(row, len(scores)) for i in (0, 1)]
-                                             + [pa.array(scores.astype(float))], names=["id", "language", "score"])
-
     default = model.thresholds.get("", 0.7)
     limit = F.lit(default)
     for name, value in sorted(model.thresholds.items()):
         limit = F.when(F.col("language") == name, value).otherwise(limit)
-    return (map_batches(texts, run, f"id {kind}, language string, score double")
+    return (_scored(_texts(documents, id_col, text_col, lang_col), model)
             .select(F.col("id").alias(id_col), "score", (F.col("score") >= limit).alias("flagged")))

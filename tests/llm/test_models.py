@@ -57,6 +57,22 @@ def test_toxicity(spark):
     assert toxicity.score(rows.empty(known), model).count() == 0
 
 
+def test_toxicity_thresholds_hold_on_all_labelled_rows(spark):
+    """Among made-up texts, "zork" is always toxic, while "blif" also occurs in many of the others."""
+    rng = random.Random(6)
+    out = []
+    for i in range(3300):
+        words = ["".join(rng.choice(SYLLABLES["aa"]) for _ in range(rng.randint(1, 3))) for _ in range(12)]
+        if i < 300 or i % 30 == 0:
+            words[rng.randrange(12)] = "zork" if i < 150 else "blif"
+        out.append((i, " ".join(words), "aa", int(i < 300)))
+    known = spark.createDataFrame(out, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit(known, known.select("doc_id", "toxic"), per_label=100)
+    flagged = {r.doc_id for r in toxicity.score(known, model).where("flagged").collect()}
+    assert len(flagged) >= 100
+    assert sum(i < 300 for i in flagged) >= 0.89 * len(flagged)
+
+
 def test_without_two_labels_scores_are_the_base_rate(spark):
     known = texts(spark, 3, 9)
     model = toxicity.fit(known, known.where("toxic = 0").select("doc_id", "toxic"))

@@ -15,9 +15,9 @@ from quoteflow.session import shared_work_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: those without text or without letters."""
+    """Drop documents without a language: those without letters, and longer ones that fit no language of the table."""
     rows = docs.select(F.struct("*").alias("row"), "text")
-    found = language.identify(rows, language.fit(docs), id_col="row")
+    found = language.identify(rows, language.fit(docs), id_col="row", least_share=0.05)
     return found.where(F.col("language") != language.UNDETERMINED).select("row.*")
 
 

@@ -22,6 +22,7 @@ from quoteflow.llm.tables import map_batches
 
 UNDETERMINED = "und"
 GRAM = 4  # bytes
+ENOUGH = 50  # bytes of letters from which on a text can be found to fit no language
 _BITS = 18
 
 _LETTERS = np.full(256, 0x20, np.uint8)
@@ -125,13 +126,15 @@ def fit(documents: DataFrame, text_col: str = "text", lang_col: str = "lang", pe
 
 
 def identify(documents: DataFrame, filters: LanguageFilters, id_col: str = "doc_id",
-             text_col: str = "text") -> DataFrame:
+             text_col: str = "text", least_share: float = 0.0) -> DataFrame:
     """The language of every whole text: ``id_col, language, score``.
 
     The score is the winning language's part of all corrected shares (0 to 1);
     ties go to the name that sorts first.  Texts that are null or have no
     letter are ``und`` with score 0, as is everything if no language was
-    learned.  Repeated rows get equal results; other columns are ignored.
+    learned, and every text with ``ENOUGH`` letters of whose n-grams no language
+    contains ``least_share``.  Repeated rows get equal results; other columns
+    are ignored.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     shared = documents.sparkSession.sparkContext.broadcast(filters)
@@ -148,6 +151,9 @@ def identify(documents: DataFrame, filters: LanguageFilters, id_col: str = "doc_
             if model.languages:
                 shares = model.shares(data, offsets)
                 best, total = shares.argmax(axis=1), shares.sum(axis=1)
+                if least_share > 0:
+                    letters = np.concatenate([[0], np.cumsum(_LETTERS[data] != 0x20)])[offsets]
+                    lettered = lettered & ((np.diff(letters) < ENOUGH) | (shares.max(axis=1) >= least_share))
                 scores = np.where(lettered & (total > 0), shares.max(axis=1) / np.maximum(total, 1e-12), 0.0)
                 names = [model.languages[b] if known else UNDETERMINED for b, known in zip(best, lettered)]
             else:

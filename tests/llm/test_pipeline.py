@@ -3,6 +3,7 @@
 import corpus_pipeline
 
 from . import rows
+from .test_models import texts
 
 
 def test_stages_keep_columns_and_clean_documents(spark, tmp_dir):
@@ -19,3 +20,11 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_dir):
     assert left < {r.doc_id for r in docs.collect()}
     docs.write.parquet(f"{tmp_dir}/documents.parquet")
     assert {r.doc_id for r in corpus_pipeline.run(spark, tmp_dir).collect()} == left
+
+
+def test_documents_that_fit_no_language_are_dropped(spark, tmp_dir):
+    """The added texts are made up; the short one is too short to judge."""
+    odd = [(1000, "wvyx fjpq " * 30, None, 0), (1001, "wvyx", None, 0), (1002, "12 !?", None, 0)]
+    docs = texts(spark, 1)
+    kept = corpus_pipeline.identify_language(spark, docs.union(spark.createDataFrame(odd, docs.schema)), tmp_dir)
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(120), 1001]

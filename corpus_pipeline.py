@@ -11,9 +11,21 @@ from pyspark.sql import functions as F
 
 from quoteflow.llm import decontamination, language, near_duplicates, packing, personal_data
 from quoteflow.llm.queries import tokenizer_file
+from quoteflow.llm.tables import saved
 from quoteflow.session import shared_work_dir
 
 
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for every row, as ids may be missing or repeated.
+
+    The keys are saved with the rows, because a second scan could number them differently.
+    """
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: those without letters, and longer ones that fit no language of the table."""
     rows = docs.select(F.struct("*").alias("row"), "text")
@@ -22,16 +34,21 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 percent of its five-word shingles."""
-    dropped = near_duplicates.near_duplicates(docs, shingle_words=5, threshold=0.8).where(~F.col("kept"))
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group that shares 80 percent of its five-word shingles: that of the smallest id."""
+    rows = _numbered(docs)
+    groups = near_duplicates.near_duplicates(rows, id_col=ROW, shingle_words=5, threshold=0.8)
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", ROW)
+    first = (rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id")
+             .agg(F.min(order).alias("first")).select(f"first.{ROW}"))
+    return rows.join(first, ROW, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    hit = decontamination.benchmark_overlap(docs, benchmark).where("n_hit > 0")
-    return docs.join(hit.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    hit = decontamination.benchmark_overlap(rows, benchmark, id_col=ROW).where("n_hit > 0")
+    return rows.join(hit.select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 Each text becomes its set of word shingles.  Texts with equal sets form one
 class, which takes part once, so copies are never paired with each other.
 Bands of the MinHash signature bring similar classes into common buckets.
-Within a bucket every class is first compared with the most central one; after
-that only classes that are still in different components are compared.  A
-candidate pair's signatures are compared batch by batch and dropped as soon as
+Within a bucket every class is first compared with the most central one.
+Buckets that then still hold several components are not compared pair by pair,
+which would take the square of their size: their classes are paired across
+components if they share a shingle that is rare enough for both.  A candidate
+pair's signatures are compared batch by batch and dropped as soon as
 the posterior probability of reaching the threshold is under ``miss``; every
 survivor is decided on the full shingle sets.
 """

@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm import (decontamination, language, near_duplicates, packing, personal_data, repeated_passages,
-                           repeated_text, toxicity, vector_search)
+from quoteflow.llm import (decontamination, language, lexical_search, near_duplicates, packing, personal_data,
+                           repeated_passages, repeated_text, toxicity, vector_search)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,3 +93,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in sequences of 4096."""
     return packing.packed_sequences(_table(spark, data_dir, "documents"), tokenizer_file(), size=4096)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match the words of each benchmark item best."""
+    return lexical_search.ranked_search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=50)

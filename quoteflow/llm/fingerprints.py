@@ -66,9 +66,14 @@ def fingerprints(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     anchored = (rows.withColumn("places", F.coalesce(places, F.array().cast("array<int>")))
                 .select(id_col, "places", F.transform("places", lambda i: F.xxhash64(
                     *(F.get("hashes", i + n) for n in range(stretch)))).alias("anchors")))
-    written = F.zip_with("places", "anchors", lambda i, a: F.concat_ws(
+    return anchored.select(id_col, "anchors", "places", written("places", "anchors").alias("fingerprint"))
+
+
+def written(places: str | Column, anchors: str | Column) -> Column:
+    """Places and the lower half of each anchor as text."""
+    parts = F.zip_with(places, anchors, lambda i, a: F.concat_ws(
         ":", i.cast("string"), F.lower(F.hex(a.bitwiseAND(F.lit(0xFFFFFFFF))))))
-    return anchored.select(id_col, "anchors", "places", F.array_join(written, " ").alias("fingerprint"))
+    return F.array_join(parts, " ")
 
 
 def likeness(left: str | Column, right: str | Column) -> Column:

@@ -72,3 +72,12 @@ def day_return_pct(open_col="open", close_col="close") -> Column:
     """
     o, c = _col(open_col), _col(close_col)
     return F.round(F.try_divide(c - o, o) * F.lit(100.0), 2)
+
+
+def exact_change_pct(from_col, to_col) -> Column:
+    """Change in percent, rounded to 2 places half away from zero on the exact quotient.
+
+    Operands count to 6 decimals.  NULL when the first is zero or either is NULL.
+    """
+    a, b = (_col(c).cast("decimal(20,6)") for c in (from_col, to_col))
+    return F.round(F.try_divide((b - a) * F.lit(100), a), 2).cast("double")

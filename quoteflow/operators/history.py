@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions.dates import parse_iso_date, parse_obs_date
 from quoteflow.functions.numeric import day_return_pct, to_number
+from quoteflow.schemas import QUOTE_COLUMNS
 
 
 def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -102,22 +103,24 @@ def drawdowns(history: DataFrame) -> DataFrame:
                     day_return_pct(peak, "close").alias("drawdown_pct")))
 
 
-def closing_quotes(landed_quotes: DataFrame) -> DataFrame:
-    """One closing quote per (snapshot_date, code): greatest ``ts``, then ``fetched_at``.
+def closing_rows(landed_quotes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The last quote of every (snapshot_date, code): greatest ``ts``, then ``fetched_at``, NULL lowest.
 
-    A NULL ``ts`` sorts lowest.  Rows with a NULL code are left out.
+    Rows still tied are told apart by their vendor text, column by column, up
+    to the last one in ``columns``.  Values stay text, so only the chosen
+    quotes are converted.  Rows with a NULL code are left out.
     """
-    typed = landed_quotes.where(F.col("code").isNotNull()).select(
-        "snapshot_date", "code", "ts", "fetched_at", "name",
-        to_number("price").alias("price"),
-        to_number("change_pct").alias("change_pct"),
-        to_number("volume").alias("volume_num"),
-        to_number("amount").alias("amount_num"),
-    )
-    picked = newest_per_key(typed, ("snapshot_date", "code"), ("ts", "fetched_at"),
-                            ("name", "price", "change_pct", "volume_num", "amount_num"))
-    return picked.select("snapshot_date", "code", "name", "price", "change_pct",
-                         "volume_num", "amount_num", "ts")
+    told_by = [c for c in QUOTE_COLUMNS if c not in ("code", "ts")]
+    told_by = told_by[:1 + max(told_by.index(c) for c in columns)]
+    return newest_per_key(landed_quotes.where(F.col("code").isNotNull()), ("snapshot_date", "code"),
+                          ("ts", "fetched_at"), told_by).select("snapshot_date", "code", *columns, "ts")
+
+
+def closing_quotes(landed_quotes: DataFrame) -> DataFrame:
+    """One closing quote per (snapshot_date, code), see :func:`closing_rows`, with numbers."""
+    return closing_rows(landed_quotes, ("name", "price", "change_pct", "volume", "amount")).select(
+        "snapshot_date", "code", "name", to_number("price").alias("price"), to_number("change_pct").alias("change_pct"),
+        to_number("volume").alias("volume_num"), to_number("amount").alias("amount_num"), "ts")
 
 
 def trailing_window(bars: DataFrame, as_of_col, days: int = 365) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from quoteflow.operators import clean, landing, metrics, rankings, report
+from quoteflow.operators import clean, landing, metrics, rankings, report, review
 from quoteflow.operators.joins import asof_dates, broadcast_if_small, materialize_counted
 from quoteflow.plans.quotes import latest_quotes
 from quoteflow.plans.valuation import landed_valuation_with_dates
@@ -225,3 +225,13 @@ def report_backfill(spark: SparkSession, data_dir: str,
     if documents_done(spark, out_dir) is None:
         return spark.createDataFrame([], "report_date date, document string")
     return sinks.read_documents(spark, out_dir)
+
+
+def check_report_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every draft's length and stated figures, and which of these disagree with the day's data."""
+    return review.check_drafts(read_drafts(spark, data_dir), report_metrics_daily(spark, data_dir))
+
+
+def outdated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published reports that were generated before their data had arrived."""
+    return review.outdated_reports(read_drafts(spark, data_dir), read_quotes(spark, data_dir), read_valuation(spark, data_dir))

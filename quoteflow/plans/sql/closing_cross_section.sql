@@ -5,20 +5,19 @@ WITH runs AS (
 ), kept AS (
     SELECT snapshot_date, run_id FROM runs
     QUALIFY row_number() OVER (PARTITION BY snapshot_date ORDER BY first_landed_at, run_id) = 1
-), landed AS (
+), last_quotes AS (
     SELECT q.* FROM spot_quotes q JOIN kept USING (snapshot_date, run_id)
-), typed AS (
-    SELECT snapshot_date, code, ts, fetched_at, name,
-        CASE WHEN isnan(TRY_CAST(trim(price) AS DOUBLE)) THEN NULL ELSE TRY_CAST(trim(price) AS DOUBLE) END AS price,
-        CASE WHEN isnan(TRY_CAST(trim(change_pct) AS DOUBLE)) THEN NULL ELSE TRY_CAST(trim(change_pct) AS DOUBLE) END AS change_pct,
-        CASE WHEN isnan(TRY_CAST(trim(volume) AS DOUBLE)) THEN NULL ELSE TRY_CAST(trim(volume) AS DOUBLE) END AS volume_num,
-        CASE WHEN isnan(TRY_CAST(trim(amount) AS DOUBLE)) THEN NULL ELSE TRY_CAST(trim(amount) AS DOUBLE) END AS amount_num
-    FROM landed WHERE code IS NOT NULL
+    WHERE code IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY snapshot_date, code
+        ORDER BY ts DESC NULLS LAST, fetched_at DESC NULLS LAST, name DESC NULLS LAST, price DESC NULLS LAST,
+                 change_amt DESC NULLS LAST, change_pct DESC NULLS LAST, bid DESC NULLS LAST, ask DESC NULLS LAST,
+                 prev_close DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
+                 volume DESC NULLS LAST, amount DESC NULLS LAST) = 1
 )
-SELECT snapshot_date, code, name, price, change_pct, volume_num, amount_num, ts
-FROM typed
-QUALIFY row_number() OVER (
-    PARTITION BY snapshot_date, code
-    ORDER BY ts DESC NULLS LAST, fetched_at DESC NULLS LAST, name DESC NULLS LAST,
-             price DESC NULLS LAST, change_pct DESC NULLS LAST, volume_num DESC NULLS LAST,
-             amount_num DESC NULLS LAST) = 1
+SELECT snapshot_date, code, name,
+    CASE WHEN isnan(TRY_CAST(trim(price) AS DOUBLE)) THEN NULL ELSE TRY_CAST(trim(price) AS DOUBLE) END AS price,
+    CASE WHEN isnan(TRY_CAST(trim(change_pct) AS DOUBLE)) THEN NULL ELSE TRY_CAST(trim(change_pct) AS DOUBLE) END AS change_pct,
+    CASE WHEN isnan(TRY_CAST(trim(volume) AS DOUBLE)) THEN NULL ELSE TRY_CAST(trim(volume) AS DOUBLE) END AS volume_num,
+    CASE WHEN isnan(TRY_CAST(trim(amount) AS DOUBLE)) THEN NULL ELSE TRY_CAST(trim(amount) AS DOUBLE) END AS amount_num, ts
+FROM last_quotes

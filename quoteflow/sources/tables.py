@@ -6,6 +6,7 @@ A warehouse folder holds one Parquet table per dataset:
 * ``index_bars``       index daily bars, one landing per (date, symbol, run)
 * ``market_valuation`` market P/E history, one landing per run
 * ``report_drafts``    generated report narratives
+* ``security_sectors`` sector assignments of securities
 
 A table is either ``<name>.parquet`` (file or folder) or a folder ``<name>``.
 Each reader selects the declared columns, so Parquet reads only what the
@@ -119,6 +120,11 @@ def read_drafts(spark: SparkSession, data_dir: str, required: bool = True) -> Da
         return spark.createDataFrame([], DRAFT_SCHEMA)
 
 
+def read_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sector assignments of securities: ``code, sector, valid_from, landed_at``."""
+    return _read(spark, data_dir, "security_sectors").select("code", "sector", "valid_from", "landed_at")
+
+
 def typed_bars(bars: DataFrame) -> DataFrame:
     """Bars with the six numeric columns converted; ``date`` stays text."""
     return bars.select(

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("spot_quotes", "index_bars", "market_valuation", "report_drafts")
+TABLES = ("spot_quotes", "index_bars", "market_valuation", "report_drafts", "security_sectors")
 
 
 def data_root() -> str:

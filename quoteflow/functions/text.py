@@ -22,11 +22,3 @@ def format_value(c, scale: int = 2) -> Column:
 def format_count(c) -> Column:
     """An integer count as text, ``n/a`` if NULL."""
     return F.coalesce(_col(c).cast("string"), F.lit(MISSING))
-
-
-def format_plain(c) -> Column:
-    """A double as its shortest plain text (no exponent), ``n/a`` if NULL."""
-    v = _col(c)
-    as_decimal = v.try_cast("decimal(38,10)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(as_decimal, r"0+$", ""), r"\.$", "")
-    return F.coalesce(trimmed, F.lit(MISSING))

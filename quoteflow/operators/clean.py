@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions.dates import year_prefix
 from quoteflow.functions.numeric import day_return_pct, to_number
-from quoteflow.schemas import QUOTE_COLUMNS
 
 
 def _carry(df: DataFrame, names=("snapshot_date",)) -> list[str]:
@@ -80,6 +79,3 @@ def rename_positional(df: DataFrame, names) -> DataFrame:
     if len(df.columns) != len(names):
         raise ValueError(f"expected {len(names)} columns {names}, found {len(df.columns)}")
     return df.toDF(*names)
-
-
-QUOTE_VENDOR_COLUMNS = QUOTE_COLUMNS

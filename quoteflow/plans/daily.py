@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.operators import report
-from quoteflow.operators.joins import broadcast_if_small, materialize_counted
+from quoteflow.operators.joins import materialize_counted
 from quoteflow.plans import ingest, process, reports
 from quoteflow.session import shared_work_dir
 from quoteflow.sources import sinks
-from quoteflow.sources.tables import read_drafts, read_quotes
+from quoteflow.sources.tables import landed_dates, read_drafts
 
 
 def daily_run_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -36,19 +36,12 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | Non
     process.process_market_snapshot(spark, warehouse, f"{work}/processed")
 
     reports_dir = f"{work}/reports"
-    prompts = report.build_prompts(reports.stats_digest(spark, warehouse))
-    done = reports.documents_done(spark, reports_dir)
-    if done is not None:
-        prompts = prompts.join(broadcast_if_small(done), "report_date", "left_anti")
-    prompts, _ = materialize_counted(prompts)
-    stored = report.newest_usable_drafts(read_drafts(spark, data_dir, required=False)).join(
-        prompts.select("report_date"), "report_date", "left_semi")
-    stored, _ = materialize_counted(stored)
-    fresh = report.generate(prompts.join(stored.select("report_date"), "report_date", "left_anti"),
-                            make_generator, model).where(report.usable())
-    docs = report.report_document(stored.select("report_date", "generated_at", "narrative")
-                                  .unionByName(fresh.select("report_date", "generated_at",
-                                                            "narrative")))
-    sinks.write_documents(docs, reports_dir)
-    latest = read_quotes(spark, warehouse).agg(F.max("snapshot_date")).scalar()
-    return sinks.read_documents(spark, reports_dir).where(F.col("report_date") == latest)
+    newest = landed_dates(spark, warehouse, "spot_quotes")[-1:]
+    if set(newest) & set(reports.unpublished_dates(spark, warehouse, reports_dir)):
+        stored, found = materialize_counted(
+            report.newest_usable_drafts(read_drafts(spark, data_dir, required=False).where(F.col("report_date").isin(newest))))
+        if not found:
+            prompts = report.build_prompts(reports.stats_digest_daily(spark, warehouse, dates=newest))
+            stored, _ = materialize_counted(report.generate(prompts, make_generator, model).where(report.usable()))
+        sinks.write_documents(report.report_document(stored), reports_dir)
+    return sinks.read_documents(spark, reports_dir).where(F.col("report_date").isin(newest))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quoteflow.functions.numeric import to_number
 from quoteflow.operators import clean, history, landing, metrics
 from quoteflow.schemas import BAR_NUMERIC, DEFAULT_INDEX
-from quoteflow.sources.tables import read_bars, typed_bars
+from quoteflow.sources.tables import newest_folder, read_bars, typed_bars
 
 
 def landed_bars(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
@@ -23,7 +23,8 @@ def landed_bars(spark: SparkSession, data_dir: str, symbol: str | None = None) -
 def latest_bars(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_INDEX,
                 as_of=None) -> DataFrame:
     """Bar rows of one symbol's newest landing on or before ``as_of``."""
-    return landing.latest_landing(read_bars(spark, data_dir), landing.BAR_KEYS, as_of,
+    newest = newest_folder(spark, data_dir, "index_bars", as_of, symbol=symbol)
+    return landing.latest_landing(read_bars(spark, data_dir, newest), landing.BAR_KEYS, as_of,
                                   where=F.col("symbol") == symbol)
 
 

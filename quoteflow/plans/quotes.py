@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quoteflow.operators import clean, history, landing, metrics, rankings
 from quoteflow.schemas import QUOTE_COLUMNS
 from quoteflow.session import shared_work_dir
-from quoteflow.sources.tables import read_quotes
+from quoteflow.sources.tables import newest_folder, read_quotes
 
 
 def landed_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,8 @@ def landed_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_quotes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Quote rows of the newest landed date on or before ``as_of``."""
-    return landing.latest_landing(read_quotes(spark, data_dir), landing.QUOTE_KEYS, as_of)
+    newest = newest_folder(spark, data_dir, "spot_quotes", as_of)
+    return landing.latest_landing(read_quotes(spark, data_dir, newest), landing.QUOTE_KEYS, as_of)
 
 
 def latest_quote_snapshot(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Sequence
+from datetime import date
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from quoteflow.operators import clean, landing, metrics, rankings, report, review
 from quoteflow.operators.joins import asof_dates, broadcast_if_small, materialize_counted
@@ -15,7 +17,8 @@ from quoteflow.plans.valuation import landed_valuation_with_dates
 from quoteflow.schemas import DEFAULT_INDEX, DEFAULT_MARKET
 from quoteflow.session import shared_work_dir
 from quoteflow.sources import sinks
-from quoteflow.sources.tables import read_bars, read_drafts, read_quotes, read_valuation
+from quoteflow.sources.paths import partition_values
+from quoteflow.sources.tables import landed_dates, read_bars, read_drafts, read_quotes, read_valuation
 
 METRIC_COLUMNS = ("report_date", "valuation_date", "up_count", "down_count", "flat_count",
                   "avg_change", "latest_pe", "pe_max", "pe_min", "pe_mean")
@@ -82,13 +85,23 @@ def report_metrics_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
         "report_date", "valuation_date", "market", "latest_pe", "pe_max", "pe_min", "pe_mean")
 
 
-def _daily_inputs(spark: SparkSession, data_dir: str):
-    """Usable quotes of every landed date, the report dates, landed valuation and its dates."""
-    rows, runs = landing.landed_with_runs(read_quotes(spark, data_dir), landing.QUOTE_KEYS)
+def _valuation_needed(spark: SparkSession, data_dir: str, dates: Sequence[date]) -> list[date]:
+    """The valuation landings that reports of ``dates`` use: for each, the newest by then."""
+    landed = landed_dates(spark, data_dir, "market_valuation")
+    return sorted({landed[at - 1] for at in (bisect_right(landed, day) for day in dates) if at})
+
+
+def _daily_inputs(spark: SparkSession, data_dir: str, dates: Sequence[date] | None = None):
+    """Usable quotes of every landed date, the report dates, landed valuation and its dates.
+
+    With ``dates``, only these dates' quotes and the valuation they need are read.
+    """
+    rows, runs = landing.landed_with_runs(read_quotes(spark, data_dir, dates), landing.QUOTE_KEYS)
     quotes = clean.with_change(clean.clean_quotes(rows))
-    dates = runs.select(F.col("snapshot_date").alias("report_date"))
-    valuation, valuation_dates = landed_valuation_with_dates(spark, data_dir)
-    return quotes, dates, valuation, valuation_dates
+    report_dates = runs.select(F.col("snapshot_date").alias("report_date"))
+    needed = None if dates is None else _valuation_needed(spark, data_dir, dates)
+    valuation, valuation_dates = landed_valuation_with_dates(spark, data_dir, needed)
+    return quotes, report_dates, valuation, valuation_dates
 
 
 def report_metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,18 +127,14 @@ def _digests(report_dates: DataFrame, quotes: DataFrame, valuation: DataFrame,
 
 def stats_digest(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The report digest of the latest landed quote date."""
-    latest = latest_quotes(spark, data_dir)
-    quotes = clean.with_change(clean.clean_quotes(latest))
-    dates = landing.first_runs(read_quotes(spark, data_dir)).agg(
-        F.max("snapshot_date").alias("report_date")).where(F.col("report_date").isNotNull())
-    valuation, valuation_dates = landed_valuation_with_dates(spark, data_dir)
-    return _digests(dates, quotes, valuation, k, valuation_dates)
+    return stats_digest_daily(spark, data_dir, k, landed_dates(spark, data_dir, "spot_quotes")[-1:])
 
 
-def stats_digest_daily(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The report digest of every landed quote date, the input of a backfill."""
-    quotes, dates, valuation, valuation_dates = _daily_inputs(spark, data_dir)
-    return _digests(dates, quotes, valuation, k, valuation_dates)
+def stats_digest_daily(spark: SparkSession, data_dir: str, k: int = 10,
+                       dates: Sequence[date] | None = None) -> DataFrame:
+    """The report digest of every landed quote date, or of ``dates`` only."""
+    quotes, report_dates, valuation, valuation_dates = _daily_inputs(spark, data_dir, dates)
+    return _digests(report_dates, quotes, valuation, k, valuation_dates)
 
 
 def build_report_prompts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -167,9 +176,13 @@ def pending_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return dates.join(broadcast_if_small(done), "report_date", "left_anti")
 
 
-def documents_done(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """Report dates that already have a document under ``out_dir``, or None."""
-    return sinks.stored_keys(spark, out_dir, StructType([StructField("report_date", DateType())]))
+def unpublished_dates(spark: SparkSession, data_dir: str, out_dir: str) -> list[date]:
+    """Landed quote dates without a document under ``out_dir``, ascending.
+
+    Both lists come from folder names where tables have them, before any quote is read.
+    """
+    done = {day for (day,) in partition_values(spark, out_dir, ["report_date"])}
+    return [day for day in landed_dates(spark, data_dir, "spot_quotes") if str(day) not in done]
 
 
 def daily_report_job(spark: SparkSession, data_dir: str,
@@ -178,19 +191,18 @@ def daily_report_job(spark: SparkSession, data_dir: str,
                      temperature: float = 0.7, max_tokens: int = 1024) -> DataFrame:
     """Generate and save one dated Markdown report for each quote date.
 
-    Dates that already have a document in ``out_dir`` are skipped, so a
-    rerun after a stop only generates what is missing.  Narratives are
-    generated once, checkpointed, and then written.
+    Dates that already have a document in ``out_dir`` are left out before
+    anything is computed, so a run after one new day reads that day's quotes
+    only.  Narratives are generated once, checkpointed, and then written.
     """
     out_dir = out_dir or shared_work_dir(spark, "reports")
-    prompts = build_report_prompts(spark, data_dir)
-    done = documents_done(spark, out_dir)
-    if done is not None:
-        prompts = prompts.join(broadcast_if_small(done), "report_date", "left_anti")
-    drafts, _ = materialize_counted(
-        report.generate(prompts, make_generator, model, temperature, max_tokens)
-        .where(report.usable()))  # a blank reply is not published, so the next run asks again
-    sinks.write_documents(report.report_document(drafts), out_dir)
+    dates = unpublished_dates(spark, data_dir, out_dir)
+    if dates:
+        prompts = report.build_prompts(stats_digest_daily(spark, data_dir, dates=dates))
+        drafts, _ = materialize_counted(
+            report.generate(prompts, make_generator, model, temperature, max_tokens)
+            .where(report.usable()))  # a blank reply is not published, so the next run asks again
+        sinks.write_documents(report.report_document(drafts), out_dir)
     return sinks.read_documents(spark, out_dir)
 
 
@@ -202,28 +214,22 @@ def report_backfill(spark: SparkSession, data_dir: str,
     """Generate missing reports in date order, each batch written before the next.
 
     Missing means: no usable stored draft and no document in ``out_dir``.
-    Digests for all dates are computed in one job and checkpointed; the loop
-    then only generates and writes, ``dates_per_batch`` dates at a time, so a
+    Digests of the missing dates are computed in one job and checkpointed; the
+    loop then only generates and writes, ``dates_per_batch`` dates at a time, so a
     stopped backfill resumes after the last written date.
     """
     out_dir = out_dir or shared_work_dir(spark, "backfill")
-    pending = pending_report_dates(spark, data_dir)
-    done = documents_done(spark, out_dir)
-    if done is not None:
-        pending = pending.join(broadcast_if_small(done), "report_date", "left_anti")
-    digests, _ = materialize_counted(
-        stats_digest_daily(spark, data_dir).join(broadcast_if_small(pending), "report_date",
-                                                 "left_semi"))
-    # The list of dates to visit: one small row per date.
-    dates = [r.report_date for r in digests.select("report_date").orderBy("report_date").collect()]
+    drafted = {r.report_date for r in read_drafts(spark, data_dir).where(report.usable())
+               .select("report_date").distinct().collect()}
+    dates = [day for day in unpublished_dates(spark, data_dir, out_dir) if day not in drafted]
+    if dates:
+        digests, _ = materialize_counted(stats_digest_daily(spark, data_dir, dates=dates))
     for start in range(0, len(dates), dates_per_batch):
         batch = dates[start:start + dates_per_batch]
         chosen = digests.where(F.col("report_date").isin(batch))
         drafts = report.generate(report.build_prompts(chosen), make_generator, model,
                                  temperature, max_tokens).where(report.usable())
         sinks.write_documents(report.report_document(drafts), out_dir)
-    if documents_done(spark, out_dir) is None:
-        return spark.createDataFrame([], "report_date date, document string")
     return sinks.read_documents(spark, out_dir)
 
 

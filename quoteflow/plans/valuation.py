@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.functions.dates import parse_obs_date
-from quoteflow.operators import clean, history, landing, metrics, rankings
+from quoteflow.operators import clean, landing, metrics, rankings
 from quoteflow.schemas import DEFAULT_MARKET
-from quoteflow.sources.tables import read_valuation, typed_valuation
+from quoteflow.sources.tables import newest_folder, read_valuation, typed_valuation
 
 
 def latest_valuation(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Valuation rows (all markets) of the newest landed date, with ``year``."""
-    pe = landing.latest_landing(read_valuation(spark, data_dir), landing.VALUATION_KEYS, as_of)
+    newest = newest_folder(spark, data_dir, "market_valuation", as_of)
+    pe = landing.latest_landing(read_valuation(spark, data_dir, newest), landing.VALUATION_KEYS, as_of)
     return clean.valuation_year(typed_valuation(pe))
 
 
@@ -22,9 +23,9 @@ def landed_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_valuation_with_dates(spark, data_dir)[0]
 
 
-def landed_valuation_with_dates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Landed valuation rows with ``year``, and the landed dates (``snapshot_date``)."""
-    pe, runs = landing.landed_with_runs(read_valuation(spark, data_dir), landing.VALUATION_KEYS)
+def landed_valuation_with_dates(spark: SparkSession, data_dir: str, dates=None) -> tuple[DataFrame, DataFrame]:
+    """Landed valuation rows with ``year``, and the landed dates (``snapshot_date``), optionally of some dates only."""
+    pe, runs = landing.landed_with_runs(read_valuation(spark, data_dir, dates), landing.VALUATION_KEYS)
     return clean.valuation_year(typed_valuation(pe)), runs.select("snapshot_date")
 
 
@@ -77,12 +78,6 @@ def pooled_pe_by_year(spark: SparkSession, data_dir: str, market: str = DEFAULT_
     return metrics.pe_by_year(_market(landed_valuation(spark, data_dir), market))
 
 
-def valuation_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merged valuation history: newest landing wins per (market, obs_date)."""
-    pe = landing.landed(read_valuation(spark, data_dir), landing.VALUATION_KEYS)
-    return history.merge_valuation_history(history.valuation_history_rows(pe))
-
-
 def pe_history_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market of the latest landing: the current P/E and its percentile in history."""
     pe = latest_valuation(spark, data_dir).withColumn("obs_date", parse_obs_date("date"))

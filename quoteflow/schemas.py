@@ -9,7 +9,6 @@ from pyspark.sql.types import (
     DateType,
     DoubleType,
     IntegerType,
-    LongType,
     StringType,
     StructField,
     StructType,
@@ -66,5 +65,3 @@ TOP_GAINERS_SCHEMA = StructType(
     [StructField("rank", IntegerType()), StructField("code", StringType()),
      StructField("name", StringType()), StructField("change_pct", DoubleType())]
 )
-
-RUN_ID_TYPE = LongType()

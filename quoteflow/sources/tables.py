@@ -16,6 +16,9 @@ missing or extra column fails instead of binding values to the wrong names.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -28,11 +31,12 @@ from quoteflow.schemas import (
     VALUATION_COLUMNS,
 )
 from quoteflow.functions.numeric import to_number
-from quoteflow.sources.paths import path_exists
+from quoteflow.sources.paths import partition_values, path_exists
 
 QUOTE_META = ("snapshot_date", "run_id", "fetched_at", "landed_at")
 BAR_META = ("snapshot_date", "symbol", "run_id", "fetched_at", "landed_at")
 VALUATION_META = ("snapshot_date", "run_id", "fetched_at", "landed_at", "market")
+DATE_FOLDER = "snapshot_date"  # partition column of landed tables
 DRAFT_COLUMNS = ("report_date", "generated_at", "model", "temperature", "narrative")
 
 
@@ -48,15 +52,52 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    for path in (table_path(data_dir, name), f"{data_dir.rstrip('/')}/{name}"):
-        if path_exists(spark, path):
-            try:
-                return spark.read.parquet(path)
-            except AnalysisException as err:
-                # A folder without data files (nothing landed yet) has no schema.
-                if "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                    raise
+def _stored_at(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """Paths of a dataset that exist, the preferred one first."""
+    candidates = (table_path(data_dir, name), f"{data_dir.rstrip('/')}/{name}")
+    return [path for path in candidates if path_exists(spark, path)]
+
+
+def folder_dates(spark: SparkSession, data_dir: str, name: str, **fixed: str) -> list[date] | None:
+    """Landed dates of a table partitioned by ``snapshot_date``, ascending, from folder names alone.
+
+    ``fixed`` holds values of further partition columns, such as a symbol.
+    None if the table is not partitioned by date.
+    """
+    for path in _stored_at(spark, data_dir, name):
+        found = partition_values(spark, path, [DATE_FOLDER, *fixed])
+        if found:
+            return sorted({date.fromisoformat(day) for day, *rest in found if day and rest == list(fixed.values())})
+    return None
+
+
+def landed_dates(spark: SparkSession, data_dir: str, name: str) -> list[date]:
+    """Every landed date of a dataset, ascending: one value per day of the calendar."""
+    dates = folder_dates(spark, data_dir, name)
+    if dates is None:
+        rows = _read(spark, data_dir, name).select(DATE_FOLDER).distinct().collect()
+        dates = sorted(r[0] for r in rows)
+    return dates
+
+
+def newest_folder(spark: SparkSession, data_dir: str, name: str, as_of=None, **fixed: str) -> list[date] | None:
+    """The newest landed date on or before ``as_of`` as a list, None if folder names do not tell."""
+    dates = folder_dates(spark, data_dir, name, **fixed)
+    return dates and [d for d in dates if as_of is None or d <= date.fromisoformat(str(as_of))][-1:]
+
+
+def _read(spark: SparkSession, data_dir: str, name: str, dates: Sequence[date] | None = None) -> DataFrame:
+    """The stored table; with ``dates``, only those landings, and no file of another date is opened if it has folders."""
+    for path in _stored_at(spark, data_dir, name):
+        folders = [f"{path}/{DATE_FOLDER}={day}" for day in dates or ()]
+        folders = [f for f in folders if path_exists(spark, f)]
+        try:
+            table = spark.read.option("basePath", path).parquet(*folders) if folders else spark.read.parquet(path)
+            return table if dates is None or folders else table.where(F.col(DATE_FOLDER).isin(list(dates)))
+        except AnalysisException as err:
+            # A folder without data files (nothing landed yet) has no schema.
+            if "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
     raise MissingSourceError(f"no landing of {name} under {data_dir}")
 
 
@@ -70,20 +111,23 @@ def check_width(df: DataFrame, meta, vendor, dataset: str) -> None:
         )
 
 
-def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quote row of every run, vendor values as text.  Required."""
-    df = _read(spark, data_dir, "spot_quotes")
+def read_quotes(spark: SparkSession, data_dir: str, dates: Sequence[date] | None = None) -> DataFrame:
+    """Every quote row of every run, vendor values as text.  Required.
+
+    Like the other readers, it can be limited to the landings of some ``dates``.
+    """
+    df = _read(spark, data_dir, "spot_quotes", dates)
     check_width(df, QUOTE_META, QUOTE_COLUMNS, "spot_quotes")
     return df.select(*QUOTE_META, *QUOTE_COLUMNS)
 
 
-def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_bars(spark: SparkSession, data_dir: str, dates: Sequence[date] | None = None) -> DataFrame:
     """Every index bar row of every run, vendor values as text.
 
     Bars are optional: an absent source gives an empty table.
     """
     try:
-        df = _read(spark, data_dir, "index_bars")
+        df = _read(spark, data_dir, "index_bars", dates)
     except MissingSourceError:
         empty = spark.createDataFrame([], EMPTY_BARS_SCHEMA)
         return empty.select(
@@ -96,9 +140,9 @@ def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(*BAR_META, *BAR_COLUMNS)
 
 
-def read_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_valuation(spark: SparkSession, data_dir: str, dates: Sequence[date] | None = None) -> DataFrame:
     """Every valuation row of every run, vendor values as text.  Required."""
-    df = _read(spark, data_dir, "market_valuation")
+    df = _read(spark, data_dir, "market_valuation", dates)
     check_width(df, VALUATION_META, VALUATION_COLUMNS, "market_valuation")
     return df.select(*VALUATION_META, *VALUATION_COLUMNS)
 

@@ -103,22 +103,25 @@ def drawdowns(history: DataFrame) -> DataFrame:
                     day_return_pct(peak, "close").alias("drawdown_pct")))
 
 
-def closing_rows(landed_quotes: DataFrame, columns: Sequence[str]) -> DataFrame:
+def closing_rows(landed_quotes: DataFrame, columns: Sequence[str], told_by: Sequence[str] = ()) -> DataFrame:
     """The last quote of every (snapshot_date, code): greatest ``ts``, then ``fetched_at``, NULL lowest.
 
     Rows still tied are told apart by their vendor text, column by column, up
-    to the last one in ``columns``.  Values stay text, so only the chosen
-    quotes are converted.  Rows with a NULL code are left out.
+    to the last one in ``columns``, or by ``told_by`` alone, which must hold
+    them all.  Values stay text, so only the chosen quotes are converted.  Rows
+    with a NULL code are left out.
     """
-    told_by = [c for c in QUOTE_COLUMNS if c not in ("code", "ts")]
-    told_by = told_by[:1 + max(told_by.index(c) for c in columns)]
+    if not told_by:
+        vendor = [c for c in QUOTE_COLUMNS if c not in ("code", "ts")]
+        told_by = vendor[:1 + max(vendor.index(c) for c in columns)]
     return newest_per_key(landed_quotes.where(F.col("code").isNotNull()), ("snapshot_date", "code"),
                           ("ts", "fetched_at"), told_by).select("snapshot_date", "code", *columns, "ts")
 
 
 def closing_quotes(landed_quotes: DataFrame) -> DataFrame:
     """One closing quote per (snapshot_date, code), see :func:`closing_rows`, with numbers."""
-    return closing_rows(landed_quotes, ("name", "price", "change_pct", "volume", "amount")).select(
+    columns = ("name", "price", "change_pct", "volume", "amount")
+    return closing_rows(landed_quotes, columns, told_by=columns).select(
         "snapshot_date", "code", "name", to_number("price").alias("price"), to_number("change_pct").alias("change_pct"),
         to_number("volume").alias("volume_num"), to_number("amount").alias("amount_num"), "ts")
 

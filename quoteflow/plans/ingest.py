@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from quoteflow.functions.dates import parse_obs_date
 from quoteflow.operators import history, landing, metrics
-from quoteflow.operators.joins import broadcast_if_small
+from quoteflow.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small, materialize_counted
 from quoteflow.schemas import (
     BAR_COLUMNS,
     BAR_NUMERIC,
@@ -21,6 +22,7 @@ from quoteflow.schemas import (
 from quoteflow.session import shared_work_dir
 from quoteflow.sources import sinks
 from quoteflow.sources.csv_landings import read_fetched_files
+from quoteflow.sources.paths import path_exists
 from quoteflow.sources.tables import (
     read_bars,
     read_quotes,
@@ -133,7 +135,8 @@ def land_raw_files(spark: SparkSession, raw_dir: str, warehouse_dir: str | None
 # ------------------------------------------------------- history upserts
 
 def _first_run(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return runs.groupBy(*keys).agg(F.min("run").alias("run"))
+    """The first run of each key, ``run``, and the history partitions it has rows in, ``parts``."""
+    return runs.groupBy(*keys).agg(F.min("run").alias("run"), F.min_by("parts", "run").alias("parts"))
 
 
 def upsert_history(incoming: DataFrame, table_dir: str, keys: Sequence[str], group: str,
@@ -142,36 +145,47 @@ def upsert_history(incoming: DataFrame, table_dir: str, keys: Sequence[str], gro
 
     Only the first run of each landing key counts, whichever run is merged
     first.  ``table_dir`` holds the landed rows and the history, both
-    partitioned by ``group`` and calendar year, and a list of merged runs.  A
-    merge adds the rows of runs not seen before and rebuilds just the years
-    and groups in which they, or a later run that they displace, have rows.
+    partitioned by ``group`` and calendar year, and a list of merged runs with
+    the partitions they have rows in.  A merge adds the rows of runs not seen
+    before and rebuilds just the partitions that they, or a later run that
+    they displace, have rows in; no other stored file is opened.
     The list of runs is written last, so a merge that stopped is repeated whole.
     """
-    spark, base, keys = incoming.sparkSession, table_dir.rstrip("/"), list(keys)
-    runs = incoming.groupBy(*keys, "run_id").agg(F.min("landed_at").alias("first_landed_at"))
-    offered = _first_run(runs.select(*keys, F.struct("first_landed_at", "run_id").alias("run")), keys)
+    spark, base, keys, parts = incoming.sparkSession, table_dir.rstrip("/"), list(keys), [group, "year"]
+    dated = incoming.withColumn("year", F.year(parse_obs_date("date")))
+    runs = dated.groupBy(*keys, "run_id").agg(
+        F.min("landed_at").alias("first_landed_at"),
+        F.collect_set(F.when(F.col("year").isNotNull(), F.struct(*parts))).alias("parts"))
+    offered = _first_run(runs.select(*keys, F.struct("first_landed_at", "run_id").alias("run"), "parts"), keys)
+    first_merge = not path_exists(spark, f"{base}/runs")
     merged = sinks.read_partitioned(spark, f"{base}/runs", offered.schema)
-    known = _first_run(merged, keys).withColumnRenamed("run", "known")
-    new = broadcast_if_small(offered.join(known, keys, "left")
-                             .where("known IS NULL OR run < known").drop("known"))
-
-    dated = incoming.withColumn("year", F.year(parse_obs_date("date"))).where("year IS NOT NULL")
-    new_rows = dated.join(new.select(*keys, "run.run_id"), [*keys, "run_id"], "left_semi")
-    sinks.append_partitioned(new_rows, f"{base}/landed", [group, "year"])
-
-    landed = sinks.read_partitioned(spark, f"{base}/landed", dated.schema)
-    touched = broadcast_if_small(landed.join(new, keys, "left_semi").select(group, "year").distinct())
-    counted = broadcast_if_small(_first_run(merged.unionByName(new), keys).select(*keys, "run.run_id"))
-    rows = (landed.join(touched, [group, "year"], "left_semi")
-            .join(counted, [*keys, "run_id"], "left_semi"))
-    rebuilt = to_history(rows)
-    date = rebuilt.columns[1]
-    # A row without a date stands for each rebuilt year, so a year left without rows is replaced too.
-    rebuilt = rebuilt.withColumn("year", F.year(date)).unionByName(touched, allowMissingColumns=True)
-    sinks.overwrite_partitions(rebuilt, f"{base}/history", [group, "year"])
-    new.write.mode("append").parquet(f"{base}/runs")
-    stored = sinks.read_partitioned(spark, f"{base}/history", rebuilt.schema)
-    return stored.where(F.col(date).isNotNull()).select(*columns)
+    known = _first_run(merged, keys).withColumnsRenamed({"run": "known", "parts": "displaced"})
+    new, found = materialize_counted(offered.join(known, keys, "left").where("known IS NULL OR run < known").drop("known"))
+    if found or first_merge:
+        dated = dated.where("year IS NOT NULL")
+        chosen = new.select(*keys, "run.run_id")
+        rows = dated.join(F.broadcast(chosen) if found <= BROADCAST_ROW_LIMIT else chosen, [*keys, "run_id"], "left_semi")
+        storing = [lambda: sinks.append_partitioned(rows, f"{base}/landed", parts)]
+        touched = new.select(F.explode(F.array_union("parts", F.coalesce("displaced", F.array().cast(new.schema["parts"].dataType))))
+                             .alias("part")).select("part.*").distinct()
+        merging = rows
+        if not first_merge:
+            storing.pop()()  # the merge below reads what is stored here
+            touched = broadcast_if_small(touched)
+            counted = broadcast_if_small(_first_run(merged.unionByName(new.drop("displaced")), keys).select(*keys, "run.run_id"))
+            merging = (sinks.read_partitioned(spark, f"{base}/landed", dated.schema).join(touched, parts, "left_semi")
+                       .join(counted, [*keys, "run_id"], "left_semi"))
+        rebuilt = to_history(merging)
+        # A row without a date stands for each rebuilt year, so a year left without rows is replaced too.
+        rebuilt = rebuilt.withColumn("year", F.year(rebuilt.columns[1])).unionByName(touched, allowMissingColumns=True)
+        storing.append(lambda: sinks.overwrite_partitions(rebuilt, f"{base}/history", parts))
+        with ThreadPoolExecutor(len(storing)) as pool:
+            for done in [pool.submit(store) for store in storing]:
+                done.result()
+        new.drop("displaced").write.mode("append").parquet(f"{base}/runs")
+    history_schema = to_history(dated).withColumn("year", F.lit(0)).schema
+    stored = sinks.read_partitioned(spark, f"{base}/history", history_schema)
+    return stored.where(F.col(history_schema.names[1]).isNotNull()).select(*columns)
 
 
 BAR_HISTORY_COLUMNS = ("symbol", "bar_date", *history.BAR_VALUES, "snapshot_date")

@@ -11,9 +11,7 @@ WITH runs AS (
     QUALIFY row_number() OVER (
         PARTITION BY snapshot_date, code
         ORDER BY ts DESC NULLS LAST, fetched_at DESC NULLS LAST, name DESC NULLS LAST, price DESC NULLS LAST,
-                 change_amt DESC NULLS LAST, change_pct DESC NULLS LAST, bid DESC NULLS LAST, ask DESC NULLS LAST,
-                 prev_close DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
-                 volume DESC NULLS LAST, amount DESC NULLS LAST) = 1
+                 change_pct DESC NULLS LAST, volume DESC NULLS LAST, amount DESC NULLS LAST) = 1
 )
 SELECT snapshot_date, code, name,
     CASE WHEN isnan(TRY_CAST(trim(price) AS DOUBLE)) THEN NULL ELSE TRY_CAST(trim(price) AS DOUBLE) END AS price,

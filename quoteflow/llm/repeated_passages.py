@@ -11,6 +11,20 @@ from pyspark.sql import functions as F
 from quoteflow.llm import repeats, tokens
 
 
+def _window_numbers(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A number per window of ``length`` words from ``starts``, equal for equal windows only.
+
+    ``words`` are numbers of the words.  Pairs of stretches are numbered in
+    sorted order, which doubles the words compared each time.
+    """
+    numbers, have = words, 1
+    while have < length:
+        step = min(have, length - have)
+        pairs = numbers[:len(numbers) - step].astype(np.int64) << 32 | numbers[step:]
+        numbers, have = np.unique(pairs, return_inverse=True)[1], have + step
+    return numbers[starts]
+
+
 def _seen_earlier(search: repeats.Search):
     def mark(table: pa.Table):
         """Sort the windows of whole buckets; all but the first of equal ones are marked."""
@@ -18,7 +32,8 @@ def _seen_earlier(search: repeats.Search):
         items = repeats.unpack(search, packed)
         starts = np.flatnonzero(tokens.spans_within(items.rows, search.window, len(items.hashes)))
         owner = tokens.row_of(items.rows, starts)
-        values = tokens.Runs(items.hashes).between(starts, starts + search.window)
+        words = pa.array([items.data[a:b].tobytes() for a, b in zip(items.at[:-1], items.at[1:])], pa.binary())
+        values = _window_numbers(words.dictionary_encode().indices.to_numpy(), starts, search.window)
         order = np.argsort(values, kind="stable")
         again = np.zeros(len(values), bool)
         again[order[1:]] = values[order[1:]] == values[order[:-1]]
@@ -30,7 +45,7 @@ def _seen_earlier(search: repeats.Search):
 
 
 def without_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                              window: int = 20, bucket_runs: int = repeats.BUCKET_RUNS) -> DataFrame:
+                              window: int = 20, bucket_bytes: int = repeats.BUCKET_BYTES) -> DataFrame:
     """Drop every word covered by ``window`` consecutive words that also start earlier.
 
     Earlier means in a document with a smaller id, or further left in the same
@@ -43,6 +58,6 @@ def without_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text
     """
     search = repeats.Search(repeats.word_items, window, max(1, (window + 1) // 3))
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    spans = repeats.repeated_spans(texts, search, _seen_earlier(search), keep_first=True, bucket_runs=bucket_runs)
+    spans = repeats.repeated_spans(texts, search, _seen_earlier(search), keep_first=True, bucket_bytes=bucket_bytes)
     return repeats.without_spans(texts, spans, search, "string").select(
         F.col("id").alias(id_col), F.col("n_items").alias("n_words"), "n_removed", F.col("kept").alias("text"))

@@ -24,9 +24,9 @@ _SEED_BYTES = 8
 def _numbers(*keys: np.ndarray) -> np.ndarray:
     """Bucket numbers from 1, equal where all ``keys`` are equal, in sorted order."""
     order = np.lexsort(keys[::-1])
-    new = np.zeros(len(order), np.int64)
+    new = np.zeros(len(order), np.int32)
     new[1:] = np.any([k[order[1:]] != k[order[:-1]] for k in keys], axis=0)
-    out = np.empty(len(order), np.int64)
+    out = np.empty(len(order), np.int32)
     out[order] = np.cumsum(new) + 1
     return out
 
@@ -43,7 +43,7 @@ def suffix_buckets(data: np.ndarray, ends: np.ndarray, depth: int) -> np.ndarray
     grams = np.zeros(n, np.uint64)
     for i in range(seed):
         grams = grams << np.uint64(8) | padded[i:i + n]
-    bucket, known = np.zeros(n, np.int64), seed
+    bucket, known = np.zeros(n, np.int32), seed
     place = np.flatnonzero(np.arange(n) + seed <= ends)
     bucket[place] = _numbers(grams[place])
     while known < depth:
@@ -52,10 +52,10 @@ def suffix_buckets(data: np.ndarray, ends: np.ndarray, depth: int) -> np.ndarray
         numbers = _numbers(bucket[place], bucket[place + step])
         single = np.bincount(numbers, minlength=1)[numbers] == 1
         # Numbers of places that drop out stay below zero: unlike any other, and still comparable.
-        refined = -np.arange(1, n + 1)
+        refined = -np.arange(1, n + 1, dtype=np.int32)
         refined[place[~single]] = numbers[~single]
         bucket, place, known = refined, place[~single], known + step
-    out = np.zeros(n, np.int64)
+    out = np.zeros(n, np.int32)
     out[place] = bucket[place]
     return out
 
@@ -75,7 +75,7 @@ def _shared(search: repeats.Search):
 
 
 def without_repeated_text(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          length: int = 400, bucket_runs: int = repeats.BUCKET_RUNS) -> DataFrame:
+                          length: int = 400, bucket_bytes: int = repeats.BUCKET_BYTES) -> DataFrame:
     """Drop every byte covered by a ``length``-byte string that also starts anywhere else.
 
     Texts are taken as UTF-8 bytes; matches never cross rows, may overlap, and
@@ -87,6 +87,6 @@ def without_repeated_text(documents: DataFrame, id_col: str = "doc_id", text_col
     """
     search = repeats.Search(repeats.byte_items, length, max(1, min(32, length // 2)))
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    spans = repeats.repeated_spans(texts, search, _shared(search), keep_first=False, bucket_runs=bucket_runs)
+    spans = repeats.repeated_spans(texts, search, _shared(search), keep_first=False, bucket_bytes=bucket_bytes)
     return repeats.without_spans(texts, spans, search, "binary").select(
         F.col("id").alias(id_col), F.col("n_items").alias("n_bytes"), "n_removed", "n_spans", "kept")

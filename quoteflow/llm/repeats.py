@@ -22,9 +22,11 @@ from quoteflow.llm import tokens
 from quoteflow.llm.tables import binary_rows, discard, hash_filter, in_filter, map_batches, saved
 from quoteflow.session import ensure_workers_import_package
 
-# Buckets of more different runs than this are not sorted in one task; their
+# Buckets with more text than this are not sorted in one task; their
 # windows are counted one by one by a distributed aggregate instead.
-BUCKET_RUNS = 20_000
+BUCKET_BYTES = 2_000_000
+SORTED_BYTES = 500_000  # text of small buckets sorted at once
+FREQUENT = 100_000  # at most this many runs are frequent enough to be joined apart
 FILTER_BITS = 25
 
 
@@ -106,13 +108,13 @@ def _runs(search: Search, bitmap, packed: bool):
             ids = batch.column(1).to_numpy().view(np.uint64)[row:][owner]
             wanted = in_filter(bitmap.value, values ^ ids if packed else buckets)
             starts, ends, owner = starts[wanted], ends[wanted], owner[wanted]
+            lengths = items.at[ends] - items.at[starts]
             columns = [batch.column(0).take(pa.array(owner + row)),
                        pa.array(hashes.between(items.rows[:-1], items.rows[1:])[owner].view(np.int64)),
                        pa.array(starts - items.rows[owner]), pa.array(counts[wanted]),
-                       pa.array(buckets[wanted].view(np.int64)), pa.array(values[wanted].view(np.int64))]
-            names = ["id", "text_key", "start", "n", "bucket", "run"]
+                       pa.array(buckets[wanted].view(np.int64)), pa.array(values[wanted].view(np.int64)), pa.array(lengths)]
+            names = ["id", "text_key", "start", "n", "bucket", "run", "bytes"]
             if packed:
-                lengths = items.at[ends] - items.at[starts]
                 columns.append(binary_rows(gather(items.data, items.at[starts], lengths), lengths))
                 names.append("packed")
             yield pa.RecordBatch.from_arrays(columns, names=names)
@@ -162,8 +164,32 @@ def whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def pieces(buckets: pa.Table, size: int = SORTED_BYTES) -> Iterator[pa.Table]:
+    """Whole buckets of a table sorted by bucket, few enough at once to hold about ``size`` bytes of runs."""
+    keys = buckets.column("bucket").to_numpy()
+    ends = np.append(np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys))
+    held = np.cumsum(buckets.column("bytes").to_numpy())[ends - 1]
+    start, before = 0, 0
+    while start < len(keys):
+        last = max(np.searchsorted(held, before + size, "right") - 1, np.searchsorted(ends, start, "right"))
+        yield buckets.slice(start, ends[last] - start)
+        start, before = int(ends[last]), held[last]
+
+
+def _with_facts(runs: DataFrame, facts: DataFrame) -> DataFrame:
+    """``runs`` joined to the one row of ``facts`` per (bucket, run).
+
+    A run with a large share of all rows would fill one task of a shuffled
+    join.  There can only be few of those, so they are sent to every task.
+    """
+    frequent = facts.where(F.col("copies") > max(1000, runs.count() // FREQUENT))
+    keys = ["bucket", "run"]
+    others = runs.join(F.broadcast(frequent.select(keys)), keys, "left_anti")
+    return runs.join(F.broadcast(frequent), keys).unionByName(others.join(facts, keys))
+
+
 def repeated_spans(texts: DataFrame, search: Search, mark: Callable[[pa.Table], Iterator[pa.RecordBatch]],
-                   keep_first: bool, bucket_runs: int = BUCKET_RUNS) -> DataFrame:
+                   keep_first: bool, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Spans of items covered by repeated windows: ``id, text_key, begin, end``.
 
     ``texts`` has columns ``id`` and ``text``.  ``mark`` gets whole buckets of
@@ -177,14 +203,16 @@ def repeated_spans(texts: DataFrame, search: Search, mark: Callable[[pa.Table],
     seen = (map_batches(texts.select("text"), _buckets(search), "bucket bigint, n bigint")
             .groupBy("bucket").agg(F.sum("n").alias("n")).where("n > 1"))
     hashed = texts.select("id", F.xxhash64("id").alias("id_hash"), "text")
-    columns = f"id {kind}, text_key bigint, start bigint, n bigint, bucket bigint, run bigint"
+    columns = f"id {kind}, text_key bigint, start bigint, n bigint, bucket bigint, run bigint, bytes bigint"
     bitmap = spark.sparkContext.broadcast(hash_filter(seen, "bucket", FILTER_BITS))
     runs = saved(map_batches(hashed, _runs(search, bitmap, packed=False), columns))
 
     position = F.struct("id", "text_key", "start")
-    different = saved(runs.groupBy("bucket", "run").agg(F.min(position).alias("first"), F.count(F.lit(1)).alias("copies")))
-    sizes = different.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    compared = saved(different.join(sizes, "bucket").select("bucket", "run", "first", "size"))
+    different = saved(runs.groupBy("bucket", "run").agg(
+        F.min(position).alias("first"), F.count(F.lit(1)).alias("copies"), F.max("bytes").alias("bytes")))
+    sizes = (different.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.sum("bytes").alias("bucket_bytes"))
+             .where("size > 1").drop("size"))
+    compared = saved(different.join(sizes, "bucket").select("bucket", "run", "first", "bytes", "bucket_bytes"))
     # Only the first copy of each run that has others in its bucket is sent there.
     places = compared.select(F.xxhash64("first.id").bitwiseXOR(F.col("run")).alias("place"))
     bitmap = spark.sparkContext.broadcast(hash_filter(places, "place", FILTER_BITS))
@@ -197,13 +225,14 @@ def repeated_spans(texts: DataFrame, search: Search, mark: Callable[[pa.Table],
 
     def sort_buckets(batches):
         for table in whole_buckets(batches):
-            yield from mark(table)
+            for piece in pieces(table):
+                yield from mark(piece)
 
-    small = (crowded.where(F.col("size") <= bucket_runs).drop("size").repartition("bucket")
+    small = (crowded.where(F.col("bucket_bytes") <= bucket_bytes).drop("bucket_bytes").repartition("bucket")
              .sortWithinPartitions("bucket", "first")
              .mapInArrow(sort_buckets, "bucket bigint, run bigint, from bigint, to bigint"))
     first_type = crowded.schema["first"].dataType.simpleString()
-    windows = map_batches(crowded.where(F.col("size") > bucket_runs), _single_windows(search),
+    windows = map_batches(crowded.where(F.col("bucket_bytes") > bucket_bytes), _single_windows(search),
                           f"bucket bigint, run bigint, first {first_type}, place bigint, value bigint")
     counted = windows.groupBy("bucket", "value").agg(F.min("first").alias("least"), F.count(F.lit(1)).alias("n"))
     large = (windows.join(counted.where("n > 1"), ["bucket", "value"])
@@ -212,7 +241,8 @@ def repeated_spans(texts: DataFrame, search: Search, mark: Callable[[pa.Table],
     marks = (small.unionByName(large).groupBy("bucket", "run")
              .agg(F.collect_list(F.struct("from", "to")).alias("marks")))
 
-    found = runs.join(different, ["bucket", "run"]).join(marks, ["bucket", "run"], "left")
+    facts = saved(different.drop("bytes").join(marks, ["bucket", "run"], "left"))
+    found = _with_facts(runs, facts)
     entire = ~position.eqNullSafe(F.col("first")) if keep_first else F.col("copies") > 1
     return (found.withColumn("marks", F.when(entire, F.array(F.struct(F.lit(0).cast("bigint").alias("from"), F.col("n").alias("to"))))
                               .otherwise(F.col("marks")))

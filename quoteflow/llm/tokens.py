@@ -19,8 +19,13 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 19
 
 _RANDOM = np.random.default_rng(20240607)
-BYTE_VALUES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
-_BASE = int(_RANDOM.integers(1 << 62, 1 << 63)) | 1
+# What each byte counts as in a hash: different numbers from 1 to 4095.
+BYTE_VALUES = (1 + _RANDOM.choice(4095, 256, replace=False)).astype(np.uint16)
+# Polynomials modulo a prime, for two random bases: which of two different runs share both
+# values is then a matter of chance, however regular the runs are.
+_PRIME = np.uint64((1 << 31) - 1)
+_BASES = [int(b) for b in _RANDOM.integers(1 << 20, int(_PRIME), 2)]
+_BITS = np.uint64(31)
 
 
 @dataclass(frozen=True)
@@ -52,16 +57,30 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _folded(x: np.ndarray) -> np.ndarray:
+    """``x`` made smaller without changing it modulo the prime."""
+    return (x & _PRIME) + (x >> _BITS)
+
+
+def _reduced(x: np.ndarray) -> np.ndarray:
+    x = _folded(_folded(x))
+    return x - _PRIME * (x >= _PRIME)
+
+
 def powers(n: int, base: int) -> np.ndarray:
-    """``base ** 0 .. base ** (n - 1)`` modulo 2**64."""
-    out = np.full(max(n, 1), base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+    """``base ** 0 .. base ** (n - 1)`` modulo the prime."""
+    out = np.ones(max(n, 1), np.uint64)
+    have = 1
+    while have < n:
+        more = min(have, n - have)
+        out[have:have + more] = _reduced(out[:more] * np.uint64(pow(base, have, int(_PRIME))))
+        have += more
+    return out
 
 
 @lru_cache(maxsize=2)
-def _scales(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return powers(size + 1, _BASE), powers(size + 1, pow(_BASE, -1, 1 << 64))
+def _scales(size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [(powers(size + 1, base), powers(size + 1, pow(base, -1, int(_PRIME)))) for base in _BASES]
 
 
 class Runs:
@@ -71,16 +90,27 @@ class Runs:
     """
 
     def __init__(self, items: np.ndarray):
-        up, self._down = _scales(max(SLICE_BYTES, 1 << int(len(items)).bit_length()))
-        self._sums = np.zeros(len(items) + 1, np.uint64)
-        np.cumsum(items * up[:len(items)], out=self._sums[1:])
+        small = items.dtype == np.uint16  # values of bytes
+        lanes = (items, items) if small else (items & _PRIME, items >> np.uint64(33))
+        self._count, self._lanes = len(items), []
+        for (up, down), lane in zip(_scales(max(SLICE_BYTES, 1 << int(len(items)).bit_length())), lanes):
+            terms = lane * up[:len(items)]
+            if not small or len(items) > 1 << 20:  # otherwise their sum stays under 2 ** 64
+                terms = _folded(terms)
+            sums = np.zeros(len(items) + 1, np.uint64)
+            np.cumsum(terms, out=sums[1:])
+            self._lanes.append((sums, down))
+
+    def _hashes(self, starts, ends) -> np.ndarray:
+        high, low = (_reduced(_folded(_folded(sums[ends] - sums[starts])) * down[starts]) for sums, down in self._lanes)
+        return mix(high << np.uint64(32) | low)
 
     def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
+        return self._hashes(starts, ends)
 
     def of_length(self, n: int) -> np.ndarray:
-        count = max(0, len(self._sums) - n)
-        return mix((self._sums[n:n + count] - self._sums[:count]) * self._down[:count])
+        count = max(0, self._count + 1 - n)
+        return self._hashes(slice(0, count), slice(n, n + count))
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -37,3 +37,12 @@ def texts_of(df):
 
 def empty(df):
     return df.limit(0)
+
+
+def regular_words():
+    """Two texts that differ in every letter of one long word, made of letters in a pattern that fools weak hashes."""
+    word = "a"
+    while len(word) < 1024:
+        word += word.translate({97: 98, 98: 97})
+    around = [f"w{i}" for i in range(9)]
+    return [(i, " ".join([*around, w, *around])) for i, w in ((1, word), (2, word.translate({97: 98, 98: 97})))]

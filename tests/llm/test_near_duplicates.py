@@ -39,3 +39,8 @@ def test_odd_rows(spark):
 def test_pairs_near_the_threshold_outlast_early_batches():
     assert least_matches(40, 0.8, 1e-9) < 0.8 * 40 - 8
     assert least_matches(200, 0.8, 1e-9) > 110
+
+
+def test_regular_words_are_told_apart(spark):
+    docs = spark.createDataFrame([(i, text.split()[9]) for i, text in rows.regular_words()], "doc_id long, text string")
+    assert near_duplicates(docs).where("kept").count() == 2

@@ -24,7 +24,7 @@ def path():
 def test_ids_equal_the_tokenizers(path):
     plain, quick = Tokenizer.from_file(path), WordTokenizer(path)
     texts = ["", None, "it's 'twas", "Ünïcödé ÉCOLE × ÷ ß 12 345,6", "<|endoftext|> a", "日本語 text", "a\tb\r\nc d",
-             "école", "don't--stop...", "ΣΑΣ", "x" * 3000, "Plain words, again. Plain"]
+             "école", "don't--stop...", "ΣΑΣ", "x" * 3000, *(text for _, text in rows.regular_words()), "Plain words, again. Plain"]
     for row, data, offsets in tokens.slices(pa.array(texts * 2), 900):
         ids, counts = quick.encode(data, offsets)
         ends = np.cumsum(counts)

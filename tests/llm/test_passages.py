@@ -14,8 +14,8 @@ from . import rows
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-@pytest.mark.parametrize("bucket_runs", [20_000, 1])
-def test_passages_seen_earlier_are_removed(spark, bucket_runs):
+@pytest.mark.parametrize("bucket_bytes", [2_000_000, 1])
+def test_passages_seen_earlier_are_removed(spark, bucket_bytes):
     docs = rows.documents(spark)
     seen, expected = set(), {}
     for doc_id, text in sorted(rows.texts_of(docs).items()):
@@ -26,13 +26,13 @@ def test_passages_seen_earlier_are_removed(spark, bucket_runs):
                 gone.update(range(i, i + 20))
             seen.add(window)
         expected[doc_id] = (len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone))
-    got = without_repeated_passages(docs, bucket_runs=bucket_runs).collect()
+    got = without_repeated_passages(docs, bucket_bytes=bucket_bytes).collect()
     assert {r.doc_id: tuple(r)[1:] for r in got} == expected
     assert any(r.n_removed for r in got)
 
 
-@pytest.mark.parametrize("bucket_runs", [20_000, 1])
-def test_strings_found_elsewhere_are_removed(spark, bucket_runs):
+@pytest.mark.parametrize("bucket_bytes", [2_000_000, 1])
+def test_strings_found_elsewhere_are_removed(spark, bucket_bytes):
     docs = rows.documents(spark, seed=2)
     texts = {k: v.encode() for k, v in rows.texts_of(docs).items()}
     counts = Counter(t[i:i + 90] for t in texts.values() for i in range(len(t) - 89))
@@ -44,7 +44,7 @@ def test_strings_found_elsewhere_are_removed(spark, bucket_runs):
                 gone[i:i + 90] = b"\1" * 90
         expected[doc_id] = (len(text), sum(gone), len(re.findall(b"\1+", bytes(gone))),
                             bytes(c for c, g in zip(text, gone) if not g))
-    got = without_repeated_text(docs, length=90, bucket_runs=bucket_runs).collect()
+    got = without_repeated_text(docs, length=90, bucket_bytes=bucket_bytes).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == expected
     assert any(r.n_removed for r in got)
 
@@ -92,3 +92,10 @@ def test_repeated_and_unnamed_rows_are_kept(spark):
     got = sorted((r.n_removed, r.n_words) for r in without_repeated_passages(docs).collect())
     assert got == [(0, 1), (0, 40), (40, 40), (40, 40)]
     assert without_repeated_text(docs, length=50).where("n_removed > 0").count() == 3
+
+
+def test_regular_words_are_told_apart(spark):
+    docs = spark.createDataFrame(rows.regular_words(), "doc_id long, text string")
+    assert without_repeated_passages(docs, window=15).where("n_removed > 0").count() == 0
+    assert without_repeated_text(docs, length=1000).where("n_removed > 0").count() == 0
+    assert benchmark_overlap(docs, docs.where("doc_id = 1").withColumnRenamed("doc_id", "item_id")).where("n_hit > 0").count() == 1

@@ -21,11 +21,11 @@ from quoteflow.llm import repeats, tokens
 _SEED_BYTES = 8
 
 
-def _numbers(*keys: np.ndarray) -> np.ndarray:
-    """Bucket numbers from 1, equal where all ``keys`` are equal, in sorted order."""
-    order = np.lexsort(keys[::-1])
+def _numbers(keys: np.ndarray) -> np.ndarray:
+    """Bucket numbers from 1, equal for equal keys, in sorted order."""
+    order = np.argsort(keys)
     new = np.zeros(len(order), np.int32)
-    new[1:] = np.any([k[order[1:]] != k[order[:-1]] for k in keys], axis=0)
+    new[1:] = keys[order[1:]] != keys[order[:-1]]
     out = np.empty(len(order), np.int32)
     out[order] = np.cumsum(new) + 1
     return out
@@ -49,7 +49,8 @@ def suffix_buckets(data: np.ndarray, ends: np.ndarray, depth: int) -> np.ndarray
     while known < depth:
         step = min(known, depth - known)
         place = place[place + step + known <= ends[place]]
-        numbers = _numbers(bucket[place], bucket[place + step])
+        # Both bucket numbers side by side in one key.
+        numbers = _numbers(bucket[place].astype(np.int64) << 32 | bucket[place + step].view(np.uint32))
         single = np.bincount(numbers, minlength=1)[numbers] == 1
         # Numbers of places that drop out stay below zero: unlike any other, and still comparable.
         refined = -np.arange(1, n + 1, dtype=np.int32)

@@ -19,9 +19,9 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 # What follows the opening bracket of a control string.
 _CONTROL = r"(?=\|[a-z_]{1,40}\|>|/?s>|/?INST\])"
 
-# Turns of one conversation are cut into stretches of this many turn numbers,
+# Turns of one conversation are cut into stretches of 1024 turn numbers,
 # which are formatted apart, so a very long conversation does not need one task.
-STRETCH = 1024
+STRETCH_BITS = 10
 
 
 def escaped(text: Column) -> Column:
@@ -40,15 +40,16 @@ def token_count(text: Column) -> Column:
 
 def _stretched(turns: DataFrame, history_turns: int) -> DataFrame:
     """Each turn in its stretch, with copies where a later stretch needs it for context."""
-    stretch = F.floor(F.col("turn") / STRETCH)
-    own = turns.withColumn("stretch", stretch).withColumn("own", F.lit(True))
-    history = (own.where(F.pmod("turn", F.lit(STRETCH)) >= STRETCH - history_turns)
+    own = turns.withColumns({"stretch": F.shiftright("turn", STRETCH_BITS), "own": F.lit(True)})
+    history = (own.where(F.pmod("turn", F.lit(1 << STRETCH_BITS)) >= (1 << STRETCH_BITS) - history_turns)
                .withColumns({"stretch": F.col("stretch") + 1, "own": F.lit(False)}))
-    long = (turns.groupBy("conv_id").agg(F.min("turn").alias("first"), F.max(stretch).alias("last"))
-            .where(F.col("last") > F.floor(F.col("first") / STRETCH)))
-    system = (turns.where("role = 'system'").join(long, "conv_id").where("turn = first")
-              .withColumn("stretch", F.explode(F.sequence(F.floor(F.col("first") / STRETCH) + 1, "last")))
-              .withColumn("own", F.lit(False)).select(own.columns))
+    # Stretches are few next to turns, and only those that have turns are listed.
+    stretches = own.groupBy("conv_id", "stretch").agg(F.min("turn").alias("least"))
+    later = (stretches.withColumn("first", F.min("least").over(Window.partitionBy("conv_id")))
+             .where("least > first AND stretch > shiftright(first, %d)" % STRETCH_BITS)
+             .select(F.col("conv_id").alias("conversation"), F.col("stretch").alias("later"), "first"))
+    opening = (F.col("role") == "system") & F.col("conv_id").eqNullSafe(F.col("conversation")) & (F.col("turn") == F.col("first"))
+    system = (own.join(later, opening).withColumns({"stretch": F.col("later"), "own": F.lit(False)}).select(own.columns))
     return own.unionByName(history).unionByName(system)
 
 

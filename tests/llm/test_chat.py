@@ -47,3 +47,12 @@ def test_later_windows_start_with_the_system_turn(spark):
     assert len(windows) > 2
     assert all(w.text.startswith("<|turn|>system<|text|>be kind<|end|>") for w in windows)
     assert chat.format_conversations(df.limit(0)).count() == 0
+
+
+def test_far_turn_numbers_and_missing_ids(spark):
+    rows = [(c, turn, role, f"{role} {turn}") for c in (1, None) for turn, role in (
+        (0, "system"), (1, "user"), (1 << 44, "assistant"), ((1 << 62) + 1, "assistant"))]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat.format_conversations(df).collect()
+    assert len(windows) == 6
+    assert all(w.text.startswith("<|turn|>system<|text|>system 0<|end|>") for w in windows)

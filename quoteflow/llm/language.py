@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from quoteflow.llm import tokens
-from quoteflow.llm.tables import map_batches
+from quoteflow.llm.tables import first_rows, map_batches
 
 UNDETERMINED = "und"
 GRAM = 4  # bytes
@@ -102,11 +102,10 @@ def fit(documents: DataFrame, text_col: str = "text", lang_col: str = "lang", pe
     has more than ``1 / least_share`` n-grams.  Rows with a null text or
     language are not used.  At most 64 languages.
     """
-    rank = F.row_number().over(Window.partitionBy("language").orderBy("key"))
     known = (documents.select(F.col(lang_col).cast("string").alias("language"), F.col(text_col).alias("text"))
              .where("language IS NOT NULL AND text IS NOT NULL").withColumn("key", F.xxhash64("text")))
     # The keys alone are ranked; a text joins its key only if it was drawn.
-    last = (known.select("language", "key").withColumn("rank", rank).where(F.col("rank") <= per_language)
+    last = (first_rows(known.select("language", "key"), "language", ["key"], per_language)
             .groupBy("language").agg(F.max("key").alias("last")).collect())
     if len(last) > 64:
         raise ValueError(f"{len(last)} languages; one table of masks holds 64")

@@ -8,7 +8,7 @@ from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -80,6 +80,18 @@ def in_filter(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def first_rows(df: DataFrame, group: str, order: list[str], most: int, parts: int = 64) -> DataFrame:
+    """The first ``most`` rows of each group, with their ``rank``.
+
+    Every group is first ranked in parts, so that a group with a large share
+    of all rows is not ranked in one task.
+    """
+    for part in (F.spark_partition_id() % parts, F.lit(0)):
+        rank = F.row_number().over(Window.partitionBy(group, "part").orderBy(*order))
+        df = df.withColumn("part", part).withColumn("rank", rank).where(F.col("rank") <= most)
+    return df.drop("part")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of undirected ``links`` (columns ``a`` and ``b``).
 

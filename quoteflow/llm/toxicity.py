@@ -14,11 +14,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.llm import tokens
-from quoteflow.llm.tables import binary_rows, map_batches
+from quoteflow.llm.tables import binary_rows, first_rows, map_batches
 
 BUCKETS = 1 << 15  # for words, and as many again for word beginnings
 PREFIX_BYTES = 4
@@ -193,10 +193,10 @@ def fit(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     ``least_precision``.  Rows with a null id or label are not used.  With fewer
     than two labels present every score is the base rate.
     """
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
     known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
              .where("id IS NOT NULL AND label IN (0, 1)"))
-    drawn = known.withColumn("rank", rank).where(F.col("rank") <= per_label * (2 - F.col("label"))).drop("rank")
+    ranked = first_rows(known.withColumn("key", F.xxhash64("id")), "label", ["key", "id"], 2 * per_label)
+    drawn = ranked.where(F.col("rank") <= per_label * (2 - F.col("label"))).drop("rank", "key")
     texts = _texts(documents, id_col, text_col, lang_col)
     # At most 3 * per_label rows, so safe to send to every executor.
     chosen = texts.join(F.broadcast(drawn), "id").select("id", "label", "language", "text")

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 # Texts are hashed in slices of about this many bytes, which keeps the working
 # arrays in the processor's cache; a longer text forms a slice by itself.
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 18
 
 _RANDOM = np.random.default_rng(20240607)
 # What each byte counts as in a hash: different numbers from 1 to 4095.
@@ -80,7 +80,8 @@ def powers(n: int, base: int) -> np.ndarray:
 
 @lru_cache(maxsize=2)
 def _scales(size: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    return [(powers(size + 1, base), powers(size + 1, pow(base, -1, int(_PRIME)))) for base in _BASES]
+    return [(powers(size + 1, base).astype(np.uint32), powers(size + 1, pow(base, -1, int(_PRIME))).astype(np.uint32))
+            for base in _BASES]
 
 
 class Runs:
@@ -94,7 +95,7 @@ class Runs:
         lanes = (items, items) if small else (items & _PRIME, items >> np.uint64(33))
         self._count, self._lanes = len(items), []
         for (up, down), lane in zip(_scales(max(SLICE_BYTES, 1 << int(len(items)).bit_length())), lanes):
-            terms = lane * up[:len(items)]
+            terms = np.multiply(lane, up[:len(items)], dtype=np.uint64)
             if not small or len(items) > 1 << 20:  # otherwise their sum stays under 2 ** 64
                 terms = _folded(terms)
             sums = np.zeros(len(items) + 1, np.uint64)

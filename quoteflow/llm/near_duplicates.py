@@ -29,6 +29,7 @@ BANDS, ROWS_PER_BAND = 40, 5  # a pair at similarity 0.8 misses every band once
 _FACTORS = np.random.default_rng(77).integers(1 << 20, 1 << 32, BANDS * ROWS_PER_BAND,
                                               dtype=np.uint32) | np.uint32(1)
 _LANES = 4096  # shingles hashed at once
+_CROWD = 2000  # sets sharing a shingle that one task pairs with the smaller ones among them
 
 
 def _shingle_sets(column: pa.Array, size: int):
@@ -166,34 +167,60 @@ def _links(pairs, classes, texts, kind, size, threshold, miss) -> DataFrame:
     return links
 
 
+def _with_frequency(rows: DataFrame) -> DataFrame:
+    """``rows`` with the number of rows that hold the same shingle, as ``shared_by``.
+
+    Fewer than 1,000 shingles can each hold over a thousandth of all rows.  Those are broadcast, so that
+    only rows of the others move to where their shingle was counted.
+    """
+    counts = saved(rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("shared_by")).where("shared_by > 1"))
+    frequent = f"shared_by * 1000L > {rows.count()}"
+    marked = rows.join(F.broadcast(counts.where(frequent)), "shingle", "left")
+    others = marked.where("shared_by IS NULL").drop("shared_by").join(counts.where(f"NOT {frequent}"), "shingle", "left")
+    return marked.where("shared_by IS NOT NULL").unionByName(others.fillna(1, ["shared_by"]))
+
+
 def _sharing_rare_shingles(nodes: DataFrame, texts: DataFrame, kind: str, size: int, threshold: float) -> DataFrame:
     """Pairs (a, b) of ``nodes`` (``node, n, component``) in different components that may reach ``threshold``.
 
     With shingles ordered from rare to common, the first one that two similar
     sets share stands early enough in both to leave room for the overlap they
-    need.  Variants of one text that each changed a lot share only common
-    shingles, so they are told apart here without pairing them.
+    need.  In the smaller set that is about a ninth of its shingles at a
+    threshold of 0.8, in the larger one a fifth.  Variants of one text that each
+    changed more than that share only later shingles, and are never paired.
     """
     bitmap = hash_filter(nodes.select(F.xxhash64("node").alias("id_hash")), "id_hash")
     hashed = texts.where("id IS NOT NULL").select("id", F.xxhash64("id").alias("id_hash"), "text")
     rows = saved(map_batches(hashed, _set_rows(size, bitmap), f"node {kind}, shingle bigint").distinct()
                  .join(nodes, "node"))
-    counts = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("shared_by"))
     place = F.row_number().over(Window.partitionBy("node").orderBy("shared_by", "shingle"))
-    early = saved(rows.join(counts, "shingle").withColumn("place", place)
+    early = saved(_with_frequency(rows).withColumn("place", place)
                   .where(F.col("place") <= F.col("n") * (1 - threshold) + 1 + 1e-6).where("shared_by > 1"))
     # Of two components that share a shingle, at least one is not the most frequent there.
     most = (early.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("rows"))
-            .groupBy("shingle").agg(F.max_by("component", F.struct("rows", "component")).alias("most")))
-    left = early.join(most, "shingle").where("component != most").drop("most", "shared_by")
-    right = early.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "component", "place")))
+            .groupBy("shingle").agg(F.max_by("component", F.struct("rows", "component")).alias("most"),
+                                    F.sum("rows").alias("crowd"), F.count(F.lit(1)).alias("components"))
+            .where("components > 1"))
+    # The larger sets of a crowded shingle are dealt over several tasks, and each task gets all smaller ones.
+    parts = F.ceil(F.col("crowd") / _CROWD)
+    marked = saved(early.join(most, "shingle").withColumn("parts", parts)
+                   .select("shingle", "node", "n", "component", "place", "parts",
+                           (F.col("component") == F.col("most")).alias("in_most")))
+    smaller = (marked.where(F.col("place") <= F.col("n") * ((1 - threshold) / (1 + threshold)) + 1 + 1e-6)
+               .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts"))
+    larger = marked.select("shingle", F.pmod(F.xxhash64("node"), "parts").alias("part"), "in_most",
+                           *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "component", "place")))
     overlap = f"{threshold / (1 + threshold)} * (n + other_n) - 1e-6"
-    pairs = saved(left.join(right, "shingle").where("component != other_component")
+    met = (smaller.where("NOT in_most").drop("in_most").join(larger.drop("in_most"), ["shingle", "part"])
+           .unionByName(smaller.where("in_most").drop("in_most")
+                        .join(larger.where("NOT in_most").drop("in_most"), ["shingle", "part"])))
+    pairs = saved(met.where("component != other_component")
+                  .where("n < other_n OR n = other_n AND node < other_node")
                   .where(f"least(n - place, other_n - other_place) + 1 >= {overlap}")
-                  .where(f"least(n, other_n) >= {threshold - 1e-9} * greatest(n, other_n)")
+                  .where(f"n >= {threshold - 1e-9} * other_n")
                   .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
                   .distinct())
-    discard(rows, early)
+    discard(rows, early, marked)
     return pairs
 
 

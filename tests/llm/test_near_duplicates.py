@@ -1,14 +1,15 @@
 """Near-duplicate groups against all pairs, and the early-stopping rule."""
 
 import re
+from random import Random
 
 from quoteflow.llm.near_duplicates import least_matches, near_duplicates
 
 from . import rows
 
 
-def test_groups_equal_those_of_all_pairs(spark):
-    docs = rows.documents(spark, seed=4)
+def _check_against_all_pairs(docs) -> dict:
+    """Compare the groups of ``docs`` with those found by comparing every pair, and return them."""
     lower = {c: c + 32 for c in range(65, 91)}
     sets = {}
     for doc_id, text in rows.texts_of(docs).items():
@@ -24,9 +25,27 @@ def test_groups_equal_those_of_all_pairs(spark):
     got = near_duplicates(docs, shingle_words=2).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {
         i: (len(sets[i]), group[i], group[i] == i) for i in sets}
+    return group
+
+
+def test_groups_equal_those_of_all_pairs(spark):
+    group = _check_against_all_pairs(rows.documents(spark, seed=4))
     assert len(set(group.values())) < len(group) - 10
 
 
+def test_variants_around_the_threshold(spark, monkeypatch):
+    """Texts of different lengths made from one text, some pairs of which are just similar enough."""
+    monkeypatch.setattr("quoteflow.llm.near_duplicates._CROWD", 20)
+    random, texts = Random(8), []
+    for _ in range(160):
+        words = [f"w{i}" for i in range(random.randint(88, 100))]
+        for place in random.sample(range(len(words)), random.randint(2, 9)):
+            words[place] = f"x{random.randrange(400)}"
+        texts.append(" ".join(words))
+    group = _check_against_all_pairs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert 10 < len(set(group.values())) < 150
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c"), (3, "a b c"), (3, "a b c"), (5, "a B c"), (6, None)],
                                  "doc_id long, text string")

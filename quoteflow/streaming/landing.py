@@ -129,26 +129,23 @@ class LandingStream:
     outputs: list = field(default_factory=list)
 
     def owners(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Owners of every key seen so far, flagged ``_new`` when decided in this batch.
+        """The owner of every key in this batch, flagged ``_new`` when decided now.
 
         The run summary and the earlier owners are both one row per key (or
-        per key and run), so their joins are left to the planner; the result
+        per key and run), so their join is left to the planner; the result
         is materialised once, counted, and broadcast only under the limit.
         """
-        spark = batch.sparkSession
         keys = list(self.keys)
         runs = batch.groupBy(*keys, "run_id").agg(F.min("landed_at").alias("first_landed_at"))
-        earlier = read_before(spark, self.owners_path, batch_id)
-        if earlier is not None:
-            runs = runs.join(earlier.select(*keys), keys, "left_anti")
         best = runs.groupBy(*keys).agg(F.min(F.struct("first_landed_at", "run_id")).alias("_w"))
-        everyone = best.select(*keys, F.col("_w.run_id").alias("run_id"),
-                               F.col("_w.first_landed_at").alias("first_landed_at"),
-                               F.lit(True).alias("_new"))
-        if earlier is not None:
-            everyone = everyone.unionByName(
-                earlier.select(*keys, "run_id", "first_landed_at", F.lit(False).alias("_new")))
-        return broadcast_if_small(everyone)
+        earlier = read_before(batch.sparkSession, self.owners_path, batch_id)
+        if earlier is None:
+            owners = best.withColumn("_new", F.lit(True))
+        else:
+            known = earlier.select(*keys, F.struct("first_landed_at", "run_id").alias("_known"))
+            owners = best.join(known, keys, "left").select(
+                *keys, F.coalesce("_known", "_w").alias("_w"), F.col("_known").isNull().alias("_new"))
+        return broadcast_if_small(owners.select(*keys, "_w.run_id", "_w.first_landed_at", "_new"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -34,3 +34,12 @@ def test_later_run_and_repeated_batch_change_nothing(spark, tmp_dir):
     landed = jobs.read_landed_quotes(spark, tmp_dir)
     assert landed.count() == len(DAY1_QUOTES)
     assert {r.run_id for r in landed.collect()} == {2024010201}
+
+
+def test_a_batch_looks_up_the_owners_of_its_own_dates_only(spark, tmp_dir):
+    feed(spark, tmp_dir, [quote_rows(f"2024-01-0{day}", GOOD) for day in (2, 3)])
+    later = quote_rows("2024-01-03", GOOD, attempt=2, landed="2024-01-03 20:00:00")
+    batch = spark.createDataFrame(later + quote_rows("2024-01-04", GOOD), QUOTE_SCHEMA)
+    owners = jobs.quote_stream(tmp_dir).owners(batch, 2).collect()
+    assert sorted((str(o.snapshot_date), o.run_id, o._new) for o in owners) == [
+        ("2024-01-03", 2024010301, False), ("2024-01-04", 2024010401, True)]

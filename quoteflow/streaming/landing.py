@@ -46,6 +46,9 @@ def read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | No
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as batch ``batch_id`` of a table, replacing only that batch's partitions.
 
+    Partitioned rows are written by the tasks that hold them: a landing arrives
+    in a file of its own or next to others, so a shuffle by partition would move
+    every row and leave about as many files.
     Without ``partition_by`` a batch without rows still leaves a file that holds
     the columns, so later batches and readers find an empty table.
     """
@@ -53,7 +56,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
         df.hint("rebalance").write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
         return
     (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-       .hint("rebalance", *partition_by)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by, BATCH)

@@ -43,3 +43,16 @@ def test_a_batch_looks_up_the_owners_of_its_own_dates_only(spark, tmp_dir):
     owners = jobs.quote_stream(tmp_dir).owners(batch, 2).collect()
     assert sorted((str(o.snapshot_date), o.run_id, o._new) for o in owners) == [
         ("2024-01-03", 2024010301, False), ("2024-01-04", 2024010401, True)]
+
+
+def test_landed_rows_are_written_without_a_shuffle(spark, tmp_dir):
+    landed = spark.createDataFrame(quote_rows("2024-01-02", GOOD), QUOTE_SCHEMA)
+    (output,) = jobs.quote_stream(tmp_dir).outputs
+    spark.sparkContext.setJobGroup("write-landed", "write landed rows")
+    try:
+        output.write(landed, 0)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("write-landed")]
+    assert stages == [1]

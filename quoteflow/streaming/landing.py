@@ -12,7 +12,7 @@ micro-batch goes through :class:`LandingStream`:
    never land.
 
 Every output is written under the micro-batch id and replaces only that
-batch's partitions, so a batch replayed after a failure rewrites exactly
+batch's folder, so a batch replayed after a failure rewrites exactly
 what it wrote before.  Together with the query checkpoint this gives each
 output exactly-once results across stops and restarts.  Nothing is
 collected to the driver; the per-batch state that is joined back is one
@@ -30,8 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quoteflow.operators.joins import broadcast_if_small
-from quoteflow.sources.paths import path_exists, remove_path
-from quoteflow.sources.sinks import read_partitioned
+from quoteflow.sources.paths import partition_values, path_exists, remove_path
 
 BATCH = "batch_id"
 
@@ -44,27 +43,31 @@ def read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | No
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as batch ``batch_id`` of a table, replacing only that batch's partitions.
+    """Write ``df`` as batch ``batch_id`` of a table, replacing only that batch's folder.
 
+    The batch is the outermost partition, so its new folders reach the table
+    together instead of one by one, however many landings the batch holds.
     Partitioned rows are written by the tasks that hold them: a landing arrives
     in a file of its own or next to others, so a shuffle by partition would move
     every row and leave about as many files.
     Without ``partition_by`` a batch without rows still leaves a file that holds
     the columns, so later batches and readers find an empty table.
     """
-    if not partition_by:
-        df.hint("rebalance").write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
-        return
-    (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by, BATCH)
-       .parquet(path))
+    rows = df if partition_by else df.hint("rebalance")
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
 
 
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Every batch of an append-style output under its declared columns; empty before the first row."""
-    return read_partitioned(spark, path, schema).select(*schema.names)
+    """Every batch of an append-style output under its declared columns; empty before the first row.
+
+    The output's outer partition is the first column of ``schema``.  Its folders
+    of all batches are named at once, so that Spark lists them side by side.
+    """
+    folders = [BATCH, schema.names[0]]
+    if not partition_values(spark, path, folders):
+        return spark.createDataFrame([], schema)
+    pattern = "/".join([path.rstrip("/"), *(f"{name}=*" for name in folders)])
+    return spark.read.schema(schema).option("basePath", path).parquet(pattern).select(*schema.names)
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streamed landings, one micro-batch at a time.  All rows are made up for the tests."""
 
+import os
+
 from quoteflow.streaming import jobs
 from tests.warehouse import DAY1_QUOTES, DAY2_QUOTES, QUOTE_SCHEMA, quote_rows
 
@@ -56,3 +58,11 @@ def test_landed_rows_are_written_without_a_shuffle(spark, tmp_dir):
     tracker = spark.sparkContext.statusTracker()
     stages = [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("write-landed")]
     assert stages == [1]
+
+
+def test_a_batch_reaches_the_table_as_one_folder(spark, tmp_dir):
+    days = [row for day in (2, 3, 4) for row in quote_rows(f"2024-01-0{day}", GOOD)]
+    for _ in range(2):  # the second time as after a failure
+        feed(spark, tmp_dir, [days])
+    assert [name for name in os.listdir(f"{tmp_dir}/landed") if "=" in name] == ["batch_id=0"]
+    assert jobs.read_landed_quotes(spark, tmp_dir).count() == len(days)

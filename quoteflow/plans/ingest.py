@@ -120,14 +120,19 @@ def land_raw_files(spark: SparkSession, raw_dir: str, warehouse_dir: str | None
     ``raw_dir`` holds the folders ``spot_quotes``, ``index_bars`` and
     ``market_valuation``, laid out as :func:`read_fetched_files` describes.
     Bars may be absent.  Landing the same files again changes nothing.
+    The three tables are landed side by side.
     """
     raw, base = raw_dir.rstrip("/"), (warehouse_dir or shared_work_dir(spark, "warehouse")).rstrip("/")
     fetched = read_fetched_files(spark, f"{raw}/spot_quotes", QUOTE_COLUMNS)
     valuation = read_fetched_files(spark, f"{raw}/market_valuation", VALUATION_COLUMNS, ["market"])
     bars = read_fetched_files(spark, f"{raw}/index_bars", BAR_COLUMNS, ["symbol"], required=False)
-    land(fetched, f"{base}/spot_quotes", landing.QUOTE_KEYS, ["snapshot_date"])
-    land(bars, f"{base}/index_bars", landing.BAR_KEYS, ["snapshot_date", "symbol"])
-    land(valuation, f"{base}/market_valuation", landing.VALUATION_KEYS, ["snapshot_date"])
+    with ThreadPoolExecutor() as pool:
+        for done in [
+            pool.submit(land, bars, f"{base}/index_bars", landing.BAR_KEYS, ["snapshot_date", "symbol"]),
+            pool.submit(land, fetched, f"{base}/spot_quotes", landing.QUOTE_KEYS, ["snapshot_date"]),
+            pool.submit(land, valuation, f"{base}/market_valuation", landing.VALUATION_KEYS, ["snapshot_date"]),
+        ]:
+            done.result()
     return sinks.read_partitioned(spark, f"{base}/spot_quotes", fetched.schema).select(
         "snapshot_date", "run_id", "landed_at", *QUOTE_COLUMNS)
 

@@ -21,7 +21,7 @@ from quoteflow.schemas import (
     VALUATION_COLUMNS,
     text_schema,
 )
-from quoteflow.sources.paths import partition_values, path_exists
+from quoteflow.sources.paths import has_partition, path_exists
 from quoteflow.sources.tables import MissingSourceError
 
 # pandas-style CSV: quotes doubled inside quoted fields.
@@ -87,7 +87,7 @@ def read_fetched_files(spark: SparkSession, path: str, names, keys=(), required:
     raw = None
     if path_exists(spark, path):
         raw = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
-    if raw is None or not partition_values(spark, path, folders.names):
+    if raw is None or not has_partition(spark, path, folders.names):
         if required:
             raise MissingSourceError(f"no CSV landing under {path}")
         raw = spark.createDataFrame([], schema)

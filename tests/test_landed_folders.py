@@ -5,11 +5,13 @@ the test, so that reading any of them fails.
 """
 
 import glob
+import os
 
 import pytest
 
 from quoteflow.plans import index, ingest, quotes, reports, valuation
 from quoteflow.sources import sinks
+from quoteflow.sources.paths import has_partition
 from tests.warehouse import d, two_day_warehouse
 
 
@@ -60,3 +62,11 @@ def test_large_exports_are_read_by_several_tasks(spark, tmp_dir):
     sinks.write_csv(df, tmp_dir, rows_per_file=20)
     assert len(glob.glob(f"{tmp_dir}/*.csv")) == 5
     assert sorted(sinks.read_csv(spark, tmp_dir, df.schema).collect()) == sorted(df.collect())
+
+
+def test_folders_count_only_with_all_their_levels(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/snapshot_date=2024-01-01")
+    assert not has_partition(spark, tmp_dir, ["snapshot_date", "run_id"])
+    os.makedirs(f"{tmp_dir}/snapshot_date=2024-01-02/run_id=7")
+    assert has_partition(spark, tmp_dir, ["snapshot_date", "run_id"])
+    assert not has_partition(spark, f"{tmp_dir}/absent", ["snapshot_date"])

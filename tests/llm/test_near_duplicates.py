@@ -1,9 +1,13 @@
 """Near-duplicate groups against all pairs, and the early-stopping rule."""
 
 import re
+from collections import Counter
 from random import Random
 
-from quoteflow.llm.near_duplicates import least_matches, near_duplicates
+import numpy as np
+import pyarrow as pa
+
+from quoteflow.llm.near_duplicates import _early_shingles, _ranked, least_matches, near_duplicates
 
 from . import rows
 
@@ -46,6 +50,33 @@ def test_variants_around_the_threshold(spark, monkeypatch):
     assert 10 < len(set(group.values())) < 150
 
 
+def test_rarest_shingles_of_each_set(spark):
+    """Sets that mostly consist of frequent shingles, some of which are needed to fill the rarest fifth."""
+    random, sets = Random(5), {}
+    for node in range(300):
+        own = random.sample(range(-40, 0), 30) + random.sample(range(100, 2000), random.randint(0, 12))
+        sets[node] = np.array(sorted(own), np.int64)
+    shared_by = Counter(int(s) for own in sets.values() for s in own)
+    expected = set()
+    for node, own in sets.items():
+        ranked = sorted(own.tolist(), key=lambda s: (shared_by[s], s))
+        expected |= {(node, s, i) for i, s in enumerate(ranked, 1) if i <= 0.2 * len(own) + 1.000001 and shared_by[s] > 1}
+    table = spark.createDataFrame([(n, len(own), n, bytearray(own.tobytes())) for n, own in sets.items()],
+                                  "node long, n long, component long, shingles binary")
+    got = [(r.node, r.shingle, r.place) for r in _early_shingles(table, "bigint", 0.8).collect()]
+    assert len(got) == len(expected) and set(got) == expected
+
+
+def test_frequent_shingles_become_rows_only_where_they_come_early():
+    frequent = np.arange(100, 0, -1)
+    own = [np.arange(1, 101), np.arange(1, 201)]
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([1, 2]), pa.array([100, 200]), pa.array([1, 2]), pa.array([s.tobytes() for s in own])],
+        names=["node", "n", "component", "shingles"])
+    rows = pa.Table.from_batches(_ranked(frequent, 0.8, early=True)(batch)).to_pylist()
+    assert [(r["node"], r["shingle"], r["place"]) for r in rows] == [(1, 101 - i, i) for i in range(1, 22)]
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c"), (3, "a b c"), (3, "a b c"), (5, "a B c"), (6, None)],
                                  "doc_id long, text string")
